@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receivables.config import Routing, Rules, Settings
+from receivables.functions import month_end_instants
+from receivables.operators import aging as ag
 from receivables.operators import balances as bal
+from receivables.operators import credits as cr
 from receivables.operators import overdue as od
+from receivables.plans import aging as plan_aging
 from receivables.plans import overdue as plan_overdue
 from receivables.sources.ledger import Ledger
 from receivables.sources.tables import write_report
@@ -176,3 +180,166 @@ def single_customer_statement(spark, ledger_dir, settings=None) -> DataFrame:
 def overdue_by_currency(spark, ledger_dir, settings=None) -> DataFrame:
     """Overdue exposure per company and converted currency."""
     return od.overdue_by_currency(overdue_report(spark, ledger_dir, settings))
+
+
+# --- credits ----------------------------------------------------------------
+
+def _history(spark, ledger_dir, s):
+    from receivables.plans.aging import credit_history
+    return credit_history(_ledger(spark, ledger_dir), s.as_of)
+
+
+def credit_refund_events(spark, ledger_dir, settings=None) -> DataFrame:
+    """Refunds paid out of each credit, as dated changes."""
+    s = _s(settings)
+    led = _ledger(spark, ledger_dir)
+    return cr.credit_refunds(led.credits, led.refunds, s.as_of)
+
+
+def credit_application_events(spark, ledger_dir, settings=None) -> DataFrame:
+    """Cheque applications of each credit as dated changes."""
+    s = _s(settings)
+    led = _ledger(spark, ledger_dir)
+    return cr.credit_applications(led.credits, led.credit_cheques, s.as_of)
+
+
+def credit_events(spark, ledger_dir, settings=None) -> DataFrame:
+    """All dated changes of all credits."""
+    return _history(spark, ledger_dir, _s(settings)).events
+
+
+def credit_changes(spark, ledger_dir, settings=None) -> DataFrame:
+    """Credit events summed per credit key, totals and change time."""
+    return _history(spark, ledger_dir, _s(settings)).changes
+
+
+def credit_running_balance(spark, ledger_dir, settings=None) -> DataFrame:
+    """Running balance of each credit after and before each change."""
+    return _history(spark, ledger_dir, _s(settings)).running
+
+
+def credit_event_ranks(spark, ledger_dir, settings=None) -> DataFrame:
+    """Changes tagged before/after the instant, ranked nearest first."""
+    s = _s(settings)
+    r = cr.credit_event_ranks(_history(spark, ledger_dir, s).running, s.as_of)
+    return r.select(*cr.CREDIT_KEY, "change_date", "change_amount", "row_tag", "rank_after",
+                    "rank_on_or_before")
+
+
+def credit_balance_as_of(spark, ledger_dir, settings=None) -> DataFrame:
+    """Unapplied balance of each credit at the instant."""
+    return _history(spark, ledger_dir, _s(settings)).balances
+
+
+def credit_balance_crosscheck(spark, ledger_dir, settings=None) -> DataFrame:
+    """History-based credit balance checked against its closed form."""
+    s = _s(settings)
+    h = _history(spark, ledger_dir, s)
+    return cr.credit_balance_crosscheck(h.changes, h.balances, s.as_of)
+
+
+def unapplied_credits_by_account(spark, ledger_dir, settings=None) -> DataFrame:
+    """Unapplied credit balance per account at the instant."""
+    return cr.unapplied_by_account(_history(spark, ledger_dir, _s(settings)).balances)
+
+
+def open_credits(spark, ledger_dir, settings=None) -> DataFrame:
+    """Ledger lines of credits still holding a balance."""
+    s = _s(settings)
+    lines = cr.open_credits(_history(spark, ledger_dir, s).balances,
+                            _ledger(spark, ledger_dir).invoices)
+    return lines.select("companyno", F.rtrim("acctno").alias("acctno"),
+                        F.rtrim("doc_no").alias("doc_no"), F.rtrim("line").alias("line"),
+                        F.trim("user_doc").alias("invoice_no"), "post_gl_date", "open_balance")
+
+
+# --- aging ------------------------------------------------------------------
+
+def invoice_aging_buckets(spark, ledger_dir, settings=None) -> DataFrame:
+    """Open amount of each open invoice line in six age buckets."""
+    s = _s(settings)
+    return plan_aging.aging_inputs(_ledger(spark, ledger_dir), s.as_of, s.rules).invoice_aging
+
+
+def credit_aging_buckets(spark, ledger_dir, settings=None) -> DataFrame:
+    """Unapplied credit balances in six age buckets."""
+    s = _s(settings)
+    return plan_aging.aging_inputs(_ledger(spark, ledger_dir), s.as_of, s.rules).credit_aging
+
+
+def all_open_items(spark, ledger_dir, settings=None) -> DataFrame:
+    """Open invoice lines and open credit lines together."""
+    s = _s(settings)
+    return plan_aging.all_open_items(plan_aging.aging_inputs(_ledger(spark, ledger_dir),
+                                                             s.as_of, s.rules))
+
+
+def unshipped_invoices(spark, ledger_dir, settings=None) -> DataFrame:
+    """Invoice numbers with priced lines but no airbill."""
+    s = _s(settings)
+    led = _ledger(spark, ledger_dir)
+    return ag.unshipped_invoices(led.headers, led.lines, s.rules.unshipped_companies)
+
+
+def sales_order_lineage(spark, ledger_dir, settings=None) -> DataFrame:
+    """Sales-order number behind each ledger line."""
+    led = _ledger(spark, ledger_dir)
+    return ag.sales_order_lineage(led.invoices, led.order_documents)
+
+
+def sales_region_lookup(spark, ledger_dir, settings=None) -> DataFrame:
+    """Sales region of each account and sub-ledger used by the ledger."""
+    led = _ledger(spark, ledger_dir)
+    return ag.sales_region_lookup(led.invoices, led.customer_search)
+
+
+def aging_report(spark, ledger_dir, settings=None) -> DataFrame:
+    """The aging report as a lazy plan (not written)."""
+    s = _s(settings)
+    return plan_aging.aging_detail(_ledger(spark, ledger_dir), s.as_of, s.rules)
+
+
+def ar_aging_report(spark, ledger_dir, settings=None) -> DataFrame:
+    """AR aging detail at the instant, written and published as view ``ar_aging_report``."""
+    df = write_report(spark, aging_report(spark, ledger_dir, settings), "ar_aging_report")
+    df.createOrReplaceTempView("ar_aging_report")
+    return df
+
+
+def excluded_aging_items(spark, ledger_dir, settings=None) -> DataFrame:
+    """Open items the aging report hides as intercompany or not shipped."""
+    s = _s(settings)
+    return plan_aging.aging_detail(_ledger(spark, ledger_dir), s.as_of, s.rules,
+                                   drop_flagged=False)
+
+
+def aging_summary_by_customer(spark, ledger_dir, settings=None) -> DataFrame:
+    """Aging totals per company and customer code."""
+    return ag.aging_summary(aging_report(spark, ledger_dir, settings), "company_no",
+                            "key_cust_code", "customer_name")
+
+
+def aging_summary_by_company_region(spark, ledger_dir, settings=None) -> DataFrame:
+    """Aging totals per company and (trimmed, upper-cased) sales region."""
+    r = aging_report(spark, ledger_dir, settings).withColumn(
+        "sales_region", F.upper(F.trim("sales_region")))
+    return r.groupBy("company_no", "sales_region").agg(
+        *ag.aging_sum_columns(), F.count("*").alias("item_count"),
+        F.count_distinct("key_cust_code").alias("customers"))
+
+
+def aging_by_salesperson(spark, ledger_dir, settings=None) -> DataFrame:
+    """Aging totals per salesperson."""
+    r = aging_report(spark, ledger_dir, settings)
+    g = r.groupBy("salesperson").agg(*ag.aging_sum_columns(), F.count("*").alias("item_count"),
+                                     F.count_distinct("key_cust_code").alias("customers"))
+    return ag.over_90(g).select("salesperson", "oa", *ag.BUCKETS, "over_90", "item_count",
+                                "customers")
+
+
+def aging_month_end_series(spark, ledger_dir, settings=None) -> DataFrame:
+    """Aging totals per company at each of the last twelve month ends."""
+    s = _s(settings)
+    instants = month_end_instants(s.as_of, s.history_months)
+    series = plan_aging.aging_series(_ledger(spark, ledger_dir), instants, s.rules)
+    return ag.aging_summary(series, "as_of_day", "company_no")

@@ -1,0 +1,3 @@
+-- uses: ar_aging_report
+SELECT salesperson, CAST(sum(oa) AS DECIMAL(19,2)) AS oa, CAST(sum(b_00_30) AS DECIMAL(19,2)) AS b_00_30, CAST(sum(b_31_60) AS DECIMAL(19,2)) AS b_31_60, CAST(sum(b_61_90) AS DECIMAL(19,2)) AS b_61_90, CAST(sum(b_91_180) AS DECIMAL(19,2)) AS b_91_180, CAST(sum(b_181_360) AS DECIMAL(19,2)) AS b_181_360, CAST(sum(b_over_360) AS DECIMAL(19,2)) AS b_over_360, CAST(sum(b_91_180) + sum(b_181_360) + sum(b_over_360) AS DECIMAL(19,2)) AS over_90, count(*) AS item_count, count(DISTINCT key_cust_code) AS customers
+FROM ar_aging_report GROUP BY salesperson

@@ -1,0 +1,2 @@
+-- uses: aging_flagged
+SELECT * FROM aging_flagged WHERE NOT is_intercom AND NOT is_not_shipped

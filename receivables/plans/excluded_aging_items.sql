@@ -1,0 +1,2 @@
+-- uses: aging_flagged
+SELECT * FROM aging_flagged WHERE is_intercom OR is_not_shipped
