@@ -9,17 +9,22 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from receivables.config import Routing, Rules, Settings
+from receivables.config import RUN_MODES, Routing, Rules, Settings
 from receivables.functions import month_end_instants
 from receivables.operators import aging as ag
 from receivables.operators import balances as bal
+from receivables.operators import contacts as ct
 from receivables.operators import credits as cr
+from receivables.operators import render as rd
+from receivables.operators import runs
+from receivables.operators import statements as st
 from receivables.operators import overdue as od
 from receivables.plans import aging as plan_aging
 from receivables.plans import overdue as plan_overdue
+from receivables.plans import reminders as plan_rem
 from receivables.sources.ledger import Ledger
 from receivables.sources.tables import write_report
 
@@ -343,3 +348,178 @@ def aging_month_end_series(spark, ledger_dir, settings=None) -> DataFrame:
     instants = month_end_instants(s.as_of, s.history_months)
     series = plan_aging.aging_series(_ledger(spark, ledger_dir), instants, s.rules)
     return ag.aging_summary(series, "as_of_day", "company_no")
+
+
+# --- contacts and statements ------------------------------------------------
+
+def contact_roles(spark, ledger_dir, settings=None) -> DataFrame:
+    """Billing-desk contacts of each account with their roles."""
+    s = _s(settings)
+    return ct.contact_roles(_ledger(spark, ledger_dir).contacts, s.rules)
+
+
+def address_book(spark, ledger_dir, settings=None) -> DataFrame:
+    """Distinct addresses per account and role."""
+    return ct.address_book(contact_roles(spark, ledger_dir, settings))
+
+
+def _days(spark, ledger_dir, s):
+    return plan_rem.overdue_days_report(_ledger(spark, ledger_dir), s.as_of, s.rules)
+
+
+def _statements(spark, ledger_dir, s, with_invoices=False):
+    return plan_rem.reminder_statements(_ledger(spark, ledger_dir), s.as_of, s.rules, s.routing,
+                                        with_invoices)
+
+
+def statement_groups(spark, ledger_dir, settings=None) -> DataFrame:
+    """One statement per customer name and company with its invoices in due-date order."""
+    return st.statement_groups(_days(spark, ledger_dir, _s(settings)))
+
+
+def reminder_statements(spark, ledger_dir, settings=None) -> DataFrame:
+    """One reminder statement per customer name and company."""
+    return _statements(spark, ledger_dir, _s(settings)).select(*plan_rem.STATEMENT_COLUMNS)
+
+
+def resolve_sender(spark, ledger_dir, settings=None) -> DataFrame:
+    """Reply-to and From address of each statement."""
+    s = _s(settings)
+    return st.resolve_sender(_statements(spark, ledger_dir, s), s.routing).select(
+        "customer_name", "company_no", "reply_to", "from_address", "contact_email")
+
+
+def merged_cc(spark, ledger_dir, settings=None) -> DataFrame:
+    """CC list of each statement: global copies then the account's CC contacts."""
+    s = _s(settings)
+    return _statements(spark, ledger_dir, s).select(
+        "customer_name", "company_no",
+        st.merge_cc(s.routing.global_cc, F.col("cc_emails")).alias("cc"))
+
+
+def routed_recipients(spark, ledger_dir, settings=None) -> DataFrame:
+    """Effective To and CC of every statement under each run mode."""
+    s = _s(settings)
+    base = _statements(spark, ledger_dir, s)
+    out = None
+    for mode in RUN_MODES:
+        r = st.route(base, mode, s.routing).select(
+            "mode", "customer_name", "company_no", "skipped", "to", "cc")
+        out = r if out is None else out.unionByName(r)
+    return out
+
+
+def statement_invoice_rows(spark, ledger_dir, settings=None) -> DataFrame:
+    """Display values of each invoice line printed on a statement, numbered in order."""
+    s = _s(settings)
+    numbered = st.number_within_groups(_days(spark, ledger_dir, s), st.GROUP,
+                                       ("due_date", "invoice_no"))
+    item = F.struct(*[F.col(c) for c in st.INVOICE_FIELDS])
+    d = rd.invoice_display(item)
+    return numbered.select("customer_name", "company_no", "position",
+                           *[v.alias(k) for k, v in d.items()])
+
+
+def rendered_statements(spark, ledger_dir, settings=None) -> DataFrame:
+    """Full HTML body of every statement."""
+    s = _s(settings)
+    stmts = st.resolve_sender(_statements(spark, ledger_dir, s, with_invoices=True), s.routing)
+    year = int(s.as_of[:4])
+    return rd.render_statements(stmts, year).select(
+        "customer_name", "company_no", "invoice_count", "total_amount", "contact_email", "html")
+
+
+def compact_statement(spark, ledger_dir, settings=None) -> DataFrame:
+    """Older six-column statement layout with its own subject and balance total."""
+    s = _s(settings)
+    return rd.render_compact(statement_groups(spark, ledger_dir, s), int(s.as_of[:4]))
+
+
+def statement_file_name(spark, ledger_dir, settings=None) -> DataFrame:
+    """Archive file name of each statement at the configured run time."""
+    s = _s(settings)
+    return rd.statement_file_name(
+        statement_groups(spark, ledger_dir, s).select(*st.GROUP), s.run_time)
+
+
+def largest_statements(spark, ledger_dir, settings=None) -> DataFrame:
+    """The ten statements with the most overdue invoices (a top-10 report)."""
+    stmts = _statements(spark, ledger_dir, _s(settings))
+    order = [F.col("invoice_count").desc(), F.col("total_amount").desc(),
+             F.col("customer_name").asc_nulls_last(), F.col("company_no").asc_nulls_last()]
+    top = stmts.orderBy(*order).limit(10)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "customer_name", "company_no", "invoice_count", "total_amount")
+
+
+def statements_without_address(spark, ledger_dir, settings=None) -> DataFrame:
+    """Statements whose account has no To address."""
+    return _statements(spark, ledger_dir, _s(settings)).where(F.size("to_emails") == 0).select(
+        "customer_name", "company_no", "acctno", "invoice_count", "total_amount",
+        (F.size("cc_emails") > 0).alias("has_cc"))
+
+
+def trial_target_statements(spark, ledger_dir, settings=None) -> DataFrame:
+    """Statements on the trial list."""
+    return _statements(spark, ledger_dir, _s(settings)).where(F.col("trial")).select(
+        "customer_name", "company_no", "invoice_count", "total_amount")
+
+
+# --- reminder runs ----------------------------------------------------------
+
+def run_label(settings: Settings, mode: str) -> str:
+    return f"{settings.as_of[:10]} ({mode} 1)"
+
+
+def _run(spark, ledger_dir, mode, settings=None, **kw):
+    s = _s(settings)
+    return plan_rem.reminder_run(spark, _ledger(spark, ledger_dir), s, mode, run_label(s, mode), **kw)
+
+
+def reminder_run_prod(spark, ledger_dir, settings=None) -> DataFrame:
+    """Production run: outbox of real messages plus the run log."""
+    return _run(spark, ledger_dir, "prod", settings).log
+
+
+def reminder_run_dry_run(spark, ledger_dir, settings=None) -> DataFrame:
+    """Dry run: archives every body, sends nothing, logs intended recipients."""
+    return _run(spark, ledger_dir, "dry-run", settings).log
+
+
+def reminder_run_test(spark, ledger_dir, settings=None) -> DataFrame:
+    """Test run: every deliverable statement goes to the test address only."""
+    return _run(spark, ledger_dir, "test", settings).log
+
+
+def reminder_run_trial_safe(spark, ledger_dir, settings=None) -> DataFrame:
+    """Trial targets only, every message to the internal safe addresses."""
+    return _run(spark, ledger_dir, "trial-safe", settings).log
+
+
+def reminder_run_trial(spark, ledger_dir, settings=None) -> DataFrame:
+    """Trial targets only, sent to their real contacts."""
+    return _run(spark, ledger_dir, "trial", settings).log
+
+
+def outbox_messages(spark, ledger_dir, settings=None) -> DataFrame:
+    """Messages of the production run, as queued for the mailer."""
+    return _run(spark, ledger_dir, "prod", settings).outbox
+
+
+def statement_archive(spark, ledger_dir, settings=None) -> DataFrame:
+    """Archived statement bodies of the dry run."""
+    return _run(spark, ledger_dir, "dry-run", settings).archive
+
+
+def run_log_csv(spark, ledger_dir, settings=None) -> DataFrame:
+    """The dry run's log written as CSV and parsed back as text."""
+    s = _s(settings)
+    _run(spark, ledger_dir, "dry-run", s)
+    csv_dir = plan_rem.latest_log_csv(spark, _ledger(spark, ledger_dir), run_label(s, "dry-run"))
+    return runs.read_log_csv(spark, csv_dir)
+
+
+def trial_summary(spark, ledger_dir, settings=None) -> DataFrame:
+    """How the trial targets fare on a dry run of the whole population."""
+    s = _s(settings)
+    return runs.trial_summary(_run(spark, ledger_dir, "dry-run", s).log, s.routing)
