@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from receivables.config import RUN_MODES, Routing, Rules, Settings
 from receivables.functions import month_end_instants
 from receivables.operators import aging as ag
+from receivables.operators import audits as au
 from receivables.operators import balances as bal
 from receivables.operators import contacts as ct
 from receivables.operators import credits as cr
@@ -24,9 +25,11 @@ from receivables.operators import statements as st
 from receivables.operators import overdue as od
 from receivables.plans import aging as plan_aging
 from receivables.plans import overdue as plan_overdue
+from receivables.plans import overdue_sql as plan_sql
 from receivables.plans import reminders as plan_rem
 from receivables.sources.ledger import Ledger
-from receivables.sources.tables import write_report
+from receivables.sources.snapshot import load_snapshot
+from receivables.sources.tables import table_dir, write_report
 
 SETTINGS = Settings(
     as_of="2024-06-30 12:00:00",
@@ -523,3 +526,63 @@ def trial_summary(spark, ledger_dir, settings=None) -> DataFrame:
     """How the trial targets fare on a dry run of the whole population."""
     s = _s(settings)
     return runs.trial_summary(_run(spark, ledger_dir, "dry-run", s).log, s.routing)
+
+
+# --- series, audits, loads --------------------------------------------------
+
+def overdue_month_end_series(spark, ledger_dir, settings=None) -> DataFrame:
+    """Overdue count and amount per company at each of the last twelve month ends."""
+    s = _s(settings)
+    instants = month_end_instants(s.as_of, s.history_months)
+    series = plan_overdue.overdue_series(_ledger(spark, ledger_dir), instants, s.rules)
+    return series.groupBy("as_of", "company_no").agg(
+        F.count("*").alias("invoice_count"),
+        F.sum("coa").cast("decimal(19,2)").alias("coa_total"),
+        F.count_distinct("customer_name").alias("customers"))
+
+
+def shared_invoice_numbers(spark, ledger_dir, settings=None) -> DataFrame:
+    """Invoice numbers carried by several open ledger rows."""
+    s = _s(settings)
+    rows = plan_overdue.open_lines(_ledger(spark, ledger_dir), s.as_of, s.rules).open_rows
+    return au.shared_invoice_numbers(rows)
+
+
+def payment_status_mismatch(spark, ledger_dir, settings=None) -> DataFrame:
+    """Payment groups reaching a document but no ledger line of its status."""
+    s = _s(settings)
+    led = _ledger(spark, ledger_dir)
+    return au.payment_status_mismatch(
+        bal.payment_totals(led.payments, s.as_of, s.rules.void_status), led.invoices)
+
+
+def balance_oa_disagreement(spark, ledger_dir, settings=None) -> DataFrame:
+    """Open lines whose payment-based balance and cheque-based open amount differ."""
+    s = _s(settings)
+    return au.balance_oa_disagreement(
+        plan_overdue.open_lines(_ledger(spark, ledger_dir), s.as_of, s.rules).amounts)
+
+
+def key_padding_audit(spark, ledger_dir, settings=None) -> DataFrame:
+    """NULL and blank-padding counts of the text keys the reports trim."""
+    led = _ledger(spark, ledger_dir)
+    return au.key_padding_audit({t: led.table(t) for t, _ in au.PADDED_KEYS})
+
+
+def ledger_snapshot_load(spark, ledger_dir, settings=None) -> DataFrame:
+    """Validates and writes a typed, right-trimmed snapshot of the twelve ledger tables."""
+    return load_snapshot(spark, ledger_dir)
+
+
+def overdue_invoices_sql(spark, ledger_dir, settings=None) -> DataFrame:
+    """The overdue report run as parameterised SQL over the ledger views."""
+    s = _s(settings)
+    return plan_sql.overdue_invoices_sql(spark, _ledger(spark, ledger_dir), s.as_of)
+
+
+def ar_aging_publish(spark, ledger_dir, settings=None) -> DataFrame:
+    """Writes the instant's aging report into the history table, replacing that instant only."""
+    s = _s(settings)
+    led = _ledger(spark, ledger_dir)
+    history = table_dir(spark, f"aging_history/{plan_rem.ledger_key(led)}")
+    return plan_aging.publish_aging(spark, aging_report(spark, ledger_dir, s), history, s.as_of)

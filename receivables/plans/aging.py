@@ -20,6 +20,7 @@ from receivables.functions import as_of_lit, contains_any, customer_key, key, st
 from receivables.operators import aging as ag
 from receivables.operators import credits as cr
 from receivables.plans.overdue import open_lines
+from receivables.sources import tables
 from receivables.sources.ledger import Ledger
 
 ALL_ITEM_COLUMNS = (
@@ -144,3 +145,12 @@ def aging_series(ledger: Ledger, instants: list[str], rules: Rules = Rules()) ->
         r = aging_detail(ledger, t, rules)
         out = r if out is None else out.unionByName(r)
     return out
+
+
+def publish_aging(spark, report: DataFrame, history_path: str, as_of: str) -> DataFrame:
+    """Writes one instant's report into the history table partitioned by
+    ``as_of_day``, replacing only that instant's partition (one Spark job, so
+    an interrupted run never leaves a mix), and returns that instant's rows."""
+    tables.publish_partition(spark, report, history_path, "as_of_day")
+    return (spark.read.schema(report.schema).parquet(history_path)
+            .where(F.col("as_of_day") == as_of_lit(as_of)).select(*report.columns))

@@ -119,3 +119,13 @@ def open_items(ledger: Ledger, as_of: str, rules: Rules = Rules()) -> DataFrame:
         F.col("doc_date").alias("document_date"),
         F.col("cust_po").alias("po_number"),
     )
+
+
+def overdue_series(ledger: Ledger, instants: list[str], rules: Rules = Rules()) -> DataFrame:
+    """The overdue report at each instant (column ``as_of``), each with its own
+    cut-offs for payments, cheques, voids and due dates."""
+    out = None
+    for t in instants:
+        r = overdue_invoices(ledger, t, rules).withColumn("as_of", F.lit(t).cast("timestamp_ntz"))
+        out = r if out is None else out.unionByName(r)
+    return out

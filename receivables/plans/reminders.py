@@ -193,7 +193,7 @@ def reminder_run(spark: SparkSession, ledger: Ledger, settings: Settings, mode:
         archive = spark.read.schema(arch.schema).parquet(archive_path).where(
             F.col("run_label") == run_label).select(*arch.columns)
 
-    log_table = tables.write_version(spark, log, f"run_log/{key}", root)
+    log_table = tables.write_version(spark, log, run_log_table(ledger, run_label), root)
     written_log = spark.read.schema(log.schema).parquet(log_table)
     runs.write_log_csv(written_log, tables.table_dir(spark, f"run_log_csv/{key}", root)
                        + f"/{tables.new_version()}")
@@ -205,3 +205,20 @@ def latest_log_csv(spark: SparkSession, ledger: Ledger, run_label: str,
     """Folder of the newest committed CSV export of a run's log."""
     return tables.latest_version(spark, f"run_log_csv/{ledger_key(ledger)}/{label_key(run_label)}",
                                  root)
+
+
+def run_log_table(ledger: Ledger, run_label: str) -> str:
+    return f"run_log/{ledger_key(ledger)}/{label_key(run_label)}"
+
+
+def apply_receipts(spark: SparkSession, ledger: Ledger, run_label: str, receipts: DataFrame,
+                   root: str | None = None) -> DataFrame:
+    """Merges a mailer's delivery receipts into the run's log table by key and
+    writes the result as the table's next version; repeating it changes nothing."""
+    name = run_log_table(ledger, run_label)
+    current = tables.read_latest(spark, name, root=root)
+    if current is None:
+        raise FileNotFoundError(f"no run log for {run_label!r}")
+    merged = runs.merge_receipts(current, receipts)
+    path = tables.write_version(spark, merged, name, root)
+    return spark.read.schema(merged.schema).parquet(path)
