@@ -415,8 +415,7 @@ def routed_recipients(spark, ledger_dir, settings=None) -> DataFrame:
 def statement_invoice_rows(spark, ledger_dir, settings=None) -> DataFrame:
     """Display values of each invoice line printed on a statement, numbered in order."""
     s = _s(settings)
-    numbered = st.number_within_groups(_days(spark, ledger_dir, s), st.GROUP,
-                                       ("due_date", "invoice_no"))
+    numbered = st.number_within_groups(_days(spark, ledger_dir, s), st.GROUP, st.ITEM_ORDER)
     item = F.struct(*[F.col(c) for c in st.INVOICE_FIELDS])
     d = rd.invoice_display(item)
     return numbered.select("customer_name", "company_no", "position",

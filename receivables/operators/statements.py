@@ -16,6 +16,10 @@ from receivables.functions import money2, strip_ws
 GROUP = ("customer_name", "company_no")
 INVOICE_FIELDS = ("invoice_no", "customer_po", "document_date", "due_date",
                   "converted_invoice_total", "coa", "currency", "days_overdue")
+# Order of a statement's invoices: due date, number, then the other printed
+# fields, so that only identical lines can tie.
+ITEM_ORDER = ("due_date", "invoice_no", "customer_po", "document_date",
+              "converted_invoice_total", "coa", "currency", "days_overdue")
 
 
 def statement_groups(days: DataFrame) -> DataFrame:
@@ -23,8 +27,7 @@ def statement_groups(days: DataFrame) -> DataFrame:
 
     NULL names and companies form their own groups; every row is kept.
     """
-    item = F.struct("due_date", "invoice_no", *[c for c in INVOICE_FIELDS
-                                                 if c not in ("due_date", "invoice_no")])
+    item = F.struct(*ITEM_ORDER)
     ordered = F.array_sort(F.collect_list(item))
     return days.groupBy(*GROUP).agg(
         F.transform(ordered, lambda s: F.struct(*[s[c].alias(c) for c in INVOICE_FIELDS]))

@@ -48,8 +48,7 @@ def statements_frame(days: DataFrame) -> DataFrame:
     counts and the invoices it prints (display fields only)."""
     acct = strip_ws("acctno")
     first_order = F.when(F.col("acctno").isNotNull(), F.struct("due_date", "invoice_no"))
-    item = F.struct("due_date", "invoice_no", *[c for c in st.INVOICE_FIELDS
-                                                 if c not in ("due_date", "invoice_no")])
+    item = F.struct(*st.ITEM_ORDER)
     g = days.groupBy(*st.GROUP).agg(
         F.min_by(acct, first_order).alias("acctno"),
         F.count("*").alias("invoice_count"),

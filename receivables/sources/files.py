@@ -57,14 +57,16 @@ def export_overdue_report(report: DataFrame, path: str, labels: dict[str, str] |
     """Writes the report as CSV with display labels and a leading line number.
 
     Lines are numbered in report order (customer name, due date, invoice
-    number) without a single-task sort, and written in that order.
+    number, then the other columns) without a single-task sort, and written
+    in that order.
     """
     from receivables.operators.statements import number_within_groups
 
     names = dict(zip(OVERDUE_COLUMNS, OVERDUE_LABELS))
     names.update(labels or {})
-    numbered = number_within_groups(report, (), ("customer_name", "due_date", "invoice_no"),
-                                    name="line_no")
+    order = ("customer_name", "due_date", "invoice_no",
+             *[c for c in OVERDUE_COLUMNS if c not in ("customer_name", "due_date", "invoice_no")])
+    numbered = number_within_groups(report, (), order, name="line_no")
     out = numbered.orderBy("line_no").select(
         F.col("line_no").alias("Line No."), *[F.col(c).alias(names[c]) for c in OVERDUE_COLUMNS])
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)

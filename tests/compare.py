@@ -23,6 +23,8 @@ def duck(ledger_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=True))
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, Decimal):
@@ -35,8 +37,7 @@ def _norm(v):
 
 
 def spark_rows(df) -> Counter:
-    return Counter(tuple(_norm(v.asDict(recursive=True) if hasattr(v, "asDict") else v)
-                         for v in r) for r in df.collect())
+    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
 
 
 def duck_rows(con, sql: str) -> Counter:
