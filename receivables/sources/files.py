@@ -50,7 +50,9 @@ def standardize_columns(df: DataFrame, aliases: dict[str, tuple[str, ...]]) -> D
             if a in present and a not in renames:
                 renames[a] = target
                 break
-    return df.withColumnsRenamed(renames)
+    # Positional and exact: Spark's name resolution ignores case, so renaming by
+    # name could also catch an alias that differs only in case.
+    return df.toDF(*[renames.get(c, c) for c in df.columns])
 
 
 def export_overdue_report(report: DataFrame, path: str, labels: dict[str, str] | None = None) -> None:
