@@ -195,11 +195,11 @@ def exclude_voided(df: DataFrame, invoices: DataFrame, void_status: int = 11) ->
     """
     st = F.col("doc_status")
     void = invoices.where((st == void_status) | st.isNull()).select(key("doc_no").alias("_void_doc"))
-    voids = void.select(F.count("*")).scalar()
-    null_voids = void.select(F.count_if(F.col("_void_doc").isNull())).scalar()
+    counts = void.select(F.struct(F.count("*").alias("n"),
+                                  F.count_if(F.col("_void_doc").isNull()).alias("nulls"))).scalar()
     kept = df.join(void.where(F.col("_void_doc").isNotNull()).distinct(),
                    df["doc_no"] == F.col("_void_doc"), "left_anti")
-    return kept.where((null_voids == 0) & (F.col("doc_no").isNotNull() | (voids == 0)))
+    return kept.where((counts["nulls"] == 0) & (F.col("doc_no").isNotNull() | (counts["n"] == 0)))
 
 
 def balance_columns(df: DataFrame) -> DataFrame:

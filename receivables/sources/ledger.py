@@ -34,12 +34,18 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
                                  f"expected {f.dataType.simpleString()}")
 
 
+# Paths whose schema was checked, per Spark application: footers are read once.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """One ledger table with its declared schema."""
     path = f"{root.rstrip('/')}/{name}.parquet"
     declared = SCHEMAS[name]
-    if validate:
+    seen = (spark.sparkContext.applicationId, path)
+    if validate and seen not in _CHECKED:
         check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED.add(seen)
     return spark.read.schema(declared).parquet(path)
 
 
