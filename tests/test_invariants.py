@@ -98,3 +98,15 @@ def test_scan_reads_only_needed_columns(spark, sf):
 def test_date_cut_off_reaches_the_payment_scan(spark, sf):
     plan = jobs.payment_totals(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(period_date), LessThanOrEqual(period_date" in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf):
+    from compare import spark_rows
+    before = spark.conf.get("spark.sql.session.timeZone")
+    a = spark_rows(jobs.credit_balance_as_of(spark, sf)), spark_rows(jobs.overdue_days(spark, sf))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        b = spark_rows(jobs.credit_balance_as_of(spark, sf)), spark_rows(jobs.overdue_days(spark, sf))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert a == b
