@@ -20,6 +20,8 @@ import hashlib
 import re
 from dataclasses import dataclass
 from datetime import datetime
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +90,25 @@ def ledger_key(ledger: Ledger) -> str:
     return hashlib.sha1((ledger.root or "frames").encode()).hexdigest()[:12]
 
 
+@lru_cache(maxsize=1)
+def build_id() -> str:
+    """Fingerprint of this library's code, templates and SQL."""
+    h = hashlib.sha1()
+    pkg = Path(__file__).resolve().parent.parent
+    for f in sorted(pkg.rglob("*")):
+        if f.suffix in (".py", ".sql", ".html"):
+            h.update(f.relative_to(pkg).as_posix().encode())
+            h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
+def run_key(ledger: Ledger, settings: Settings, run_label: str) -> str:
+    """Folder of one run's state. A restart resumes only a run of the same
+    ledger, label, settings and code, so an upgrade never mixes outputs."""
+    conf = hashlib.sha1(repr(settings).encode()).hexdigest()[:8]
+    return f"{ledger_key(ledger)}/{label_key(run_label)}/{conf}-{build_id()}"
+
+
 @dataclass
 class RunOutputs:
     statements: DataFrame
@@ -156,7 +177,7 @@ def reminder_run(spark: SparkSession, ledger: Ledger, settings: Settings, mode:
     run_day = datetime.fromisoformat(as_of).date().isoformat()
     logged_at = f"{run_day} {settings.run_time}"
     year = year or datetime.fromisoformat(as_of).year
-    key = f"{ledger_key(ledger)}/{label_key(run_label)}"
+    key = run_key(ledger, settings, run_label)
     base = tables.table_dir(spark, "runs", root) + f"/{key}"
 
     full = reminder_statements(ledger, as_of, settings.rules, r, with_invoices=True)
@@ -194,7 +215,8 @@ def reminder_run(spark: SparkSession, ledger: Ledger, settings: Settings, mode:
 
     log_table = tables.write_version(spark, log, run_log_table(ledger, run_label), root)
     written_log = spark.read.schema(log.schema).parquet(log_table)
-    runs.write_log_csv(written_log, tables.table_dir(spark, f"run_log_csv/{key}", root)
+    csv_table = f"run_log_csv/{ledger_key(ledger)}/{label_key(run_label)}"
+    runs.write_log_csv(written_log, tables.table_dir(spark, csv_table, root)
                        + f"/{tables.new_version()}")
     return RunOutputs(stmts, written_log, outbox, archive)
 
