@@ -370,9 +370,9 @@ def _days(spark, ledger_dir, s):
     return plan_rem.overdue_days_report(_ledger(spark, ledger_dir), s.as_of, s.rules)
 
 
-def _statements(spark, ledger_dir, s, with_invoices=False):
+def _statements(spark, ledger_dir, s, with_rows=False):
     return plan_rem.reminder_statements(_ledger(spark, ledger_dir), s.as_of, s.rules, s.routing,
-                                        with_invoices)
+                                        with_rows)
 
 
 def statement_groups(spark, ledger_dir, settings=None) -> DataFrame:
@@ -425,7 +425,7 @@ def statement_invoice_rows(spark, ledger_dir, settings=None) -> DataFrame:
 def rendered_statements(spark, ledger_dir, settings=None) -> DataFrame:
     """Full HTML body of every statement."""
     s = _s(settings)
-    stmts = st.resolve_sender(_statements(spark, ledger_dir, s, with_invoices=True), s.routing)
+    stmts = st.resolve_sender(_statements(spark, ledger_dir, s, with_rows=True), s.routing)
     year = int(s.as_of[:4])
     return rd.render_statements(stmts, year).select(
         "customer_name", "company_no", "invoice_count", "total_amount", "contact_email", "html")

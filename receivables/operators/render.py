@@ -98,13 +98,13 @@ def render_statements(statements: DataFrame, year: int, template: str | None = N
                       logo_url: str = "") -> DataFrame:
     """Adds ``html``, the statement body, to each statement row.
 
-    Needs ``customer_name``, ``invoices``, ``invoice_count``, ``total_amount``
+    Needs ``customer_name``, ``invoice_rows`` (see
+    ``statements.statement_rows_html``), ``invoice_count``, ``total_amount``
     and ``contact_email``.
     """
-    rows = F.array_join(F.transform("invoices", row_html), "")
     html = fill_template(template or load_template(), {
         "customer_name": escape_html(F.col("customer_name")),
-        "invoice_rows": rows,
+        "invoice_rows": F.col("invoice_rows"),
         "invoice_count": F.col("invoice_count").cast("string"),
         "total_overdue": format_amount(F.col("total_amount")),
         "contact_email": escape_html(F.col("contact_email")),

@@ -22,18 +22,49 @@ ITEM_ORDER = ("due_date", "invoice_no", "customer_po", "document_date",
               "converted_invoice_total", "coa", "currency", "days_overdue")
 
 
-def statement_groups(days: DataFrame) -> DataFrame:
+PAGE_SIZE = 500
+
+
+def statement_pages(days: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Invoices of each statement in pages of at most ``page_size``, in statement order.
+
+    Rows are numbered within their statement (see ``number_within_groups``),
+    then grouped per (statement, page), so sorting and formatting a very large
+    customer's invoices is spread over many rows and tasks.
+    """
+    numbered = number_within_groups(days, GROUP, ITEM_ORDER)
+    page = ((F.col("position") - 1) / F.lit(page_size)).cast("long")
+    return numbered.groupBy(*GROUP, page.alias("page")).agg(
+        F.array_sort(F.collect_list(F.struct("position", *INVOICE_FIELDS))).alias("items"))
+
+
+def _in_page_order(pages: DataFrame, value: str) -> F.Column:
+    return F.array_sort(F.collect_list(F.struct("page", value)))
+
+
+def statement_groups(days: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per (customer name, company) with its invoices in due-date order.
 
-    NULL names and companies form their own groups; every row is kept.
+    NULL names and companies form their own groups; every row is kept. The
+    list is assembled from sorted pages, so only the pages are concatenated
+    per statement.
     """
-    item = F.struct(*ITEM_ORDER)
-    ordered = F.array_sort(F.collect_list(item))
-    return days.groupBy(*GROUP).agg(
-        F.transform(ordered, lambda s: F.struct(*[s[c].alias(c) for c in INVOICE_FIELDS]))
+    pages = statement_pages(days, page_size)
+    return pages.groupBy(*GROUP).agg(_in_page_order(pages, "items").alias("_pages")).select(
+        *GROUP,
+        F.flatten(F.transform("_pages", lambda p: F.transform(
+            p["items"], lambda s: F.struct(*[s[c].alias(c) for c in INVOICE_FIELDS]))))
         .alias("invoices"))
 
 
+def statement_rows_html(pages: DataFrame, row_html) -> DataFrame:
+    """The statement's ``<tr>`` rows as one string, built page by page."""
+    page_html = pages.select(*GROUP, "page",
+                             F.array_join(F.transform("items", row_html), "").alias("html"))
+    return page_html.groupBy(*GROUP).agg(_in_page_order(page_html, "html").alias("_p")).select(
+        *GROUP, F.array_join(F.transform("_p", lambda p: p["html"]), "").alias("invoice_rows"))
+
+
 def number_within_groups(df: DataFrame, group: tuple[str, ...], order: tuple[str, ...],
                          name: str = "position", partitions: int | None = None) -> DataFrame:
     """Numbers rows 1..n within each group in ``order`` without sorting a group in one task.

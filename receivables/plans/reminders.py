@@ -1,8 +1,9 @@
 """The weekly reminder run: statements, routing, rendering and the run's outputs.
 
 overdue report -> days overdue -> one grouped aggregate per (customer name,
-company) giving account, counts, totals and the invoice list -> address book
-and trial flag -> sender -> routing for the run mode -> bodies.
+company) giving account, counts and totals, joined to the statement's invoice
+rows rendered in bounded pages -> address book and trial flag -> sender ->
+routing for the run mode -> bodies.
 
 The statements of a run are written once to the shared folder and every sink
 reads that table: the outbox (messages for a separate mailer), the statement
@@ -27,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receivables.config import Routing, Rules, Settings
-from receivables.functions import money2, strip_ws
 from receivables.operators import contacts as ct
 from receivables.operators import render as rd
 from receivables.operators import runs
@@ -45,31 +45,23 @@ def overdue_days_report(ledger: Ledger, as_of: str, rules: Rules) -> DataFrame:
     return days_overdue(overdue_invoices(ledger, as_of, rules), as_of)
 
 
-def statements_frame(days: DataFrame) -> DataFrame:
-    """One row per statement from one grouped aggregate: totals, first account,
-    counts and the invoices it prints (display fields only)."""
-    acct = strip_ws("acctno")
-    first_order = F.when(F.col("acctno").isNotNull(), F.struct("due_date", "invoice_no"))
-    item = F.struct(*st.ITEM_ORDER)
-    g = days.groupBy(*st.GROUP).agg(
-        F.min_by(acct, first_order).alias("acctno"),
-        F.count("*").alias("invoice_count"),
-        money2(F.coalesce(F.sum("coa"), F.lit(0))).alias("total_amount"),
-        F.count_distinct("currency").alias("currency_count"),
-        F.count_distinct(acct).alias("account_count"),
-        F.array_sort(F.collect_list(item)).alias("_items"),
-    )
-    return g.withColumn("invoices", F.transform(
-        "_items", lambda s: F.struct(*[s[c].alias(c) for c in st.INVOICE_FIELDS]))).drop("_items")
+def statements_frame(days: DataFrame, with_rows: bool = False) -> DataFrame:
+    """One row per statement: first account, counts and total by aggregation,
+    and (``with_rows``) its invoice rows rendered page by page."""
+    totals = st.statement_totals(days)
+    if not with_rows:
+        return totals
+    rows = st.statement_rows_html(st.statement_pages(days), rd.row_html)
+    keys = list(st.GROUP)
+    return totals.join(rows, [totals[k].eqNullSafe(rows[k]) for k in keys], "left").select(
+        *[totals[c] for c in totals.columns], rows["invoice_rows"])
 
 
 def reminder_statements(ledger: Ledger, as_of: str, rules: Rules, routing: Routing,
-                        with_invoices: bool = False) -> DataFrame:
+                        with_rows: bool = False) -> DataFrame:
     """Statements with recipients' address lists and the trial flag."""
     days = overdue_days_report(ledger, as_of, rules)
-    frame = statements_frame(days)
-    if not with_invoices:
-        frame = frame.drop("invoices")
+    frame = statements_frame(days, with_rows)
     book = ct.address_book(ct.contact_roles(ledger.contacts, rules))
     return st.flag_trial(st.attach_addresses(frame, book), routing)
 
@@ -180,7 +172,7 @@ def reminder_run(spark: SparkSession, ledger: Ledger, settings: Settings, mode:
     key = run_key(ledger, settings, run_label)
     base = tables.table_dir(spark, "runs", root) + f"/{key}"
 
-    full = reminder_statements(ledger, as_of, settings.rules, r, with_invoices=True)
+    full = reminder_statements(ledger, as_of, settings.rules, r, with_rows=True)
     full = st.resolve_sender(full, r)
     if mode == "trial-safe" and not r.safe_to:
         full = full.where(F.lit(False))

@@ -110,3 +110,24 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert a == b
+
+
+def test_archived_bodies_hold_every_invoice_of_their_statement(spark, sf):
+    arch = jobs.statement_archive(spark, sf)
+    rows = jobs.statement_invoice_rows(spark, sf).select("customer_name", "company_no", "invoice_no")
+    keys = ["customer_name", "company_no"]
+    j = rows.join(arch, [rows[k].eqNullSafe(arch[k]) for k in keys])
+    assert j.where(~F.col("html").contains(F.col("invoice_no"))).count() == 0
+    assert arch.where(F.length("html") == 0).count() == 0
+    positions = jobs.statement_invoice_rows(spark, sf).groupBy(*keys).agg(
+        F.max("position").alias("m"), F.count("*").alias("n"))
+    assert positions.where(F.col("m") != F.col("n")).count() == 0
+
+
+def test_statement_pages_keep_every_invoice_in_order(spark, sf):
+    from receivables.operators.statements import statement_groups
+    from receivables.plans.reminders import overdue_days_report
+    from receivables.sources.ledger import Ledger
+    days = overdue_days_report(Ledger.of(spark, sf), jobs.SETTINGS.as_of, jobs.SETTINGS.rules)
+    from compare import spark_rows
+    assert spark_rows(statement_groups(days, page_size=3)) == spark_rows(statement_groups(days))
