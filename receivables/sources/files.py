@@ -22,6 +22,17 @@ OVERDUE_ALIASES: dict[str, tuple[str, ...]] = {
     "acctno": ("ACCTNO", "AcctNo"),
 }
 
+# Known spellings of the open-items columns in files from other tools, per
+# standard name, in priority order.
+OPEN_ITEM_ALIASES: dict[str, tuple[str, ...]] = {
+    "customer_name": ("CustomerName", "Customer Name", "cust_name"),
+    "invoice_no": ("InvoiceNo", "Invoice #", "InvoiceNo.", "inv_no"),
+    "balance": ("Balance", "BalanceAmount", "Outstanding"),
+    "due_date": ("DueDate", "Due Date"),
+    "document_date": ("DocumentDate", "InvoiceDate", "Invoice Date"),
+    "po_number": ("PO_Number", "PO#", "PO No"),
+}
+
 OVERDUE_TYPES = {
     "line_no": "int", "company_no": "int",
     "document_date": "timestamp_ntz", "due_date": "timestamp_ntz", "apply_to_period": "timestamp_ntz",

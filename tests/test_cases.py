@@ -321,3 +321,12 @@ def test_standardize_renames_only_absent_targets(spark):
 def test_unknown_ledger_table_raises():
     with pytest.raises(KeyError):
         Ledger().table("ar_invoices")
+
+
+def test_open_item_aliases_take_the_first_present_spelling(spark):
+    from receivables.sources.files import OPEN_ITEM_ALIASES, standardize_columns
+    df = spark.createDataFrame([(1, 2, 3, 4, 5)],
+                               "`Customer Name` int, `Invoice #` int, `Outstanding` int, "
+                               "`InvoiceDate` int, `Invoice Date` int")
+    out = standardize_columns(df, OPEN_ITEM_ALIASES)
+    assert out.columns == ["customer_name", "invoice_no", "balance", "document_date", "Invoice Date"]

@@ -114,3 +114,39 @@ def test_quantiles_are_within_the_allowed_rank_error(spark, data_dir):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n), (c, p)
+
+
+def test_rendered_bodies_carry_name_count_total_and_contact(spark, data_dir):
+    d = f"{data_dir}/sf0.01"
+    r = jobs.rendered_statements(spark, d)
+    bad = r.where(~F.col("html").contains(F.format_number("total_amount", 2))
+                  | ~F.col("html").contains(F.col("contact_email"))
+                  | ~F.col("html").contains(F.concat(F.lit(" "), F.col("invoice_count").cast("string"),
+                                                     F.lit(" invoice"))))
+    assert bad.count() == 0
+    assert r.count() == jobs.reminder_statements(spark, d).count()
+
+
+def test_compact_statement_totals_and_rows(spark, data_dir):
+    d = f"{data_dir}/sf0.01"
+    c = jobs.compact_statement(spark, d)
+    assert c.where(F.col("subject").startswith("Statement of Accounts - ")).count() == c.count()
+    total = c.agg(F.sum("total_balance")).first()[0]
+    assert total == jobs.overdue_report(spark, d).agg(F.sum("coa")).first()[0]
+    assert c.where(F.size(F.split("html", "<tr><td>")) - 1 != F.col("invoice_count")).count() == 0
+
+
+def test_outbox_messages_follow_the_production_log(spark, data_dir):
+    d = f"{data_dir}/sf0.01"
+    out = jobs.outbox_messages(spark, d)
+    log = jobs.reminder_run_prod(spark, d).where(F.col("status") == "PENDING")
+    keys = ["customer_name", "company_no"]
+    assert out.count() == log.count()
+    j = out.join(log, [out[k].eqNullSafe(log[k]) for k in keys])
+    assert j.count() == log.count()
+    assert j.where(F.array_join(out["to"], ", ") != log["to"]).count() == 0
+    assert j.where(F.array_join(out["cc"], ", ") != log["cc"]).count() == 0
+    assert out.where(F.col("envelope") != F.concat("to", "cc")).count() == 0
+    assert out.where(~F.col("from_header").rlike("^Accounts Receivable <[^<>]+>$")).count() == 0
+    assert out.where(F.col("subject") != F.concat(
+        F.lit("[REMINDER] Outstanding Invoices - "), F.col("customer_name"))).count() == 0
