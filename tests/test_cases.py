@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ledger_rows import AS_OF, cheque, d, header, invoice, ledger, payment, ts
 from receivables.config import Rules
 from receivables.functions import bucket_columns, customer_key, status_label
-from receivables.operators import balances as bal
 from receivables.operators import contacts as ct
 from receivables.operators import credits as cr
 from receivables.operators import render as rd
