@@ -13,12 +13,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_of_lit(as_of: str) -> Column:
-    """The reporting instant as a TIMESTAMP_NTZ literal (ISO text in)."""
+def as_of_lit(as_of: str | Column) -> Column:
+    """The reporting instant as a TIMESTAMP_NTZ literal (ISO text in).
+
+    A column is passed through unchanged: plans that evaluate several instants
+    at once carry the instant as a column of the data.
+    """
+    if isinstance(as_of, Column):
+        return as_of
     datetime.fromisoformat(as_of)
     return F.lit(as_of).cast("timestamp_ntz")
 
 
+def at_instants(df, instants: list[str], date_col: str, name: str = "as_of"):
+    """One copy of each row per instant at or after its ``date_col`` (none when
+    the date is NULL), the instant in column ``name``.
+
+    A row dated before all instants is seen at every one of them; the copies
+    are made by a generator inside one scan, not by a join.
+    """
+    ts = F.array(*[as_of_lit(t) for t in instants])
+    return df.withColumn(name, F.explode(F.filter(ts, lambda i: i >= F.col(date_col))))
+
+
 def midnights_between(start: Column, end: Column) -> Column:
     """Calendar midnights from ``start`` to ``end`` (negative when end is earlier)."""
     return F.datediff(end.cast("date"), start.cast("date"))

@@ -25,12 +25,14 @@ BALANCE_COLUMNS = (
 )
 
 
-def payment_totals(payments: DataFrame, as_of: str, void_status: int = 11) -> DataFrame:
+def payment_totals(payments: DataFrame, as_of, void_status: int = 11,
+                   by: tuple[str, ...] = ()) -> DataFrame:
     """Payments posted up to ``as_of``, summed per (document, category, payment status).
 
     Live payments add ``amount``; void payments add ``orig_netamount``; both in
     base and converted currency, NULL amounts as 0. Document numbers lose
-    trailing blanks only, so ' 7' and '7' stay separate groups.
+    trailing blanks only, so ' 7' and '7' stay separate groups. ``by`` names
+    extra grouping columns (the instant, when several are evaluated at once).
     """
     t = as_of_lit(as_of)
     live = F.col("doc_status") != void_status
@@ -42,6 +44,7 @@ def payment_totals(payments: DataFrame, as_of: str, void_status: int = 11) -> Da
     return (
         payments.where(F.col("period_date").isNotNull() & (F.col("period_date") <= t))
         .groupBy(
+            *by,
             key("pay_doc_no").alias("pay_doc_no"),
             code("pay_doc_category").alias("pay_doc_category"),
             F.col("doc_status"),
@@ -55,7 +58,8 @@ def payment_totals(payments: DataFrame, as_of: str, void_status: int = 11) -> Da
     )
 
 
-def invoice_balances(invoices: DataFrame, totals: DataFrame, round_first: bool = False) -> DataFrame:
+def invoice_balances(invoices: DataFrame, totals: DataFrame, round_first: bool = False,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """Every ledger line with its open balance in base and converted currency.
 
     Left join to the payment groups on trimmed document number, category
@@ -65,6 +69,7 @@ def invoice_balances(invoices: DataFrame, totals: DataFrame, round_first: bool =
     are rounded to cents, as the aging report tests them.
     """
     p = totals.select(
+        *[F.col(b).alias(f"_p_{b}") for b in by],
         trim_key("pay_doc_no").alias("_p_doc"),
         F.col("pay_doc_category").alias("_p_cat"),
         F.col("doc_status").alias("_p_status"),
@@ -74,12 +79,11 @@ def invoice_balances(invoices: DataFrame, totals: DataFrame, round_first: bool =
         "_i_doc": trim_key("doc_no"),
         "_i_cat": code("doc_category"),
     })
-    joined = inv.join(
-        p,
-        (inv["_i_doc"] == p["_p_doc"]) & (inv["_i_cat"] == p["_p_cat"])
-        & (inv["doc_status"] == p["_p_status"]),
-        "left",
-    )
+    cond = ((inv["_i_doc"] == p["_p_doc"]) & (inv["_i_cat"] == p["_p_cat"])
+            & (inv["doc_status"] == p["_p_status"]))
+    for b in by:
+        cond = cond & (inv[b] == p[f"_p_{b}"])
+    joined = inv.join(p, cond, "left")
     zero = F.lit(0)
     ob = F.coalesce(F.col("doc_total"), zero) - (
         F.coalesce(F.col("total_amount"), zero) + F.coalesce(F.col("total_void_amount"), zero))
@@ -97,7 +101,7 @@ def invoice_balances(invoices: DataFrame, totals: DataFrame, round_first: bool =
     )
 
 
-def open_invoices(balances: DataFrame, as_of: str, rules: Rules = Rules()) -> DataFrame:
+def open_invoices(balances: DataFrame, as_of, rules: Rules = Rules()) -> DataFrame:
     """Lines open at ``as_of``: the balance their currency state names is positive,
     they are not void (or were voided only later), and they were invoiced by then.
 
@@ -112,7 +116,7 @@ def open_invoices(balances: DataFrame, as_of: str, rules: Rules = Rules()) -> Da
 
 
 def cheque_totals(open_rows: DataFrame, headers: DataFrame, cheque_lines: DataFrame,
-                  as_of: str) -> DataFrame:
+                  as_of, by: tuple[str, ...] = ()) -> DataFrame:
     """Cheques applied up to ``as_of`` to each open invoice number, via its headers.
 
     The definition joins every open line to every header with its number and
@@ -127,19 +131,19 @@ def cheque_totals(open_rows: DataFrame, headers: DataFrame, cheque_lines: DataFr
     per_doc = (
         cheque_lines.where((code("pay_doc_category") == "IV") & (code("doc_type") == "AR")
                            & (F.col("pay_apply") <= t))
-        .groupBy(key("pay_doc_no").alias("_h_doc"))
+        .groupBy(*by, key("pay_doc_no").alias("_h_doc"))
         .agg(F.sum("amount").alias("_s"), F.sum("c_amount").alias("_cs"))
     )
     per_number = (
         headers.select(key("doc_no").alias("_h_doc"), key("user_doc").alias("_u"))
         .join(per_doc, "_h_doc")
-        .groupBy("_u")
+        .groupBy(*by, "_u")
         .agg(F.sum("_s").alias("_s"), F.sum("_cs").alias("_cs"))
     )
-    carriers = open_rows.groupBy(F.col("user_doc").alias("_u")).agg(F.count("*").alias("_n"))
+    carriers = open_rows.groupBy(*by, F.col("user_doc").alias("_u")).agg(F.count("*").alias("_n"))
     return (
-        carriers.join(per_number, "_u")
-        .groupBy(trim_key("_u").alias("invoice_no"))
+        carriers.join(per_number, ["_u", *by])
+        .groupBy(*by, trim_key("_u").alias("invoice_no"))
         .agg(
             money(F.sum(F.col("_n") * F.col("_s"))).alias("total_paid"),
             money(F.sum(F.col("_n") * F.col("_cs"))).alias("c_total_paid"),
@@ -147,7 +151,7 @@ def cheque_totals(open_rows: DataFrame, headers: DataFrame, cheque_lines: DataFr
     )
 
 
-def open_amounts(open_rows: DataFrame, totals: DataFrame) -> DataFrame:
+def open_amounts(open_rows: DataFrame, totals: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Open lines with ``invoice_no`` (trimmed number) and their open amounts.
 
     ``oa`` = round(total - cheques, 2) and ``coa`` likewise in converted
@@ -156,7 +160,7 @@ def open_amounts(open_rows: DataFrame, totals: DataFrame) -> DataFrame:
     zero = F.lit(0)
     return (
         open_rows.withColumn("invoice_no", trim_key("user_doc"))
-        .join(totals, "invoice_no", "left")
+        .join(totals, ["invoice_no", *by], "left")
         .withColumns({
             "oa": round2(F.col("doc_total") - F.coalesce(F.col("total_paid"), zero)),
             "coa": round2(F.col("c_doc_total") - F.coalesce(F.col("c_total_paid"), zero)),

@@ -16,7 +16,7 @@ OVERDUE_COLUMNS = (
 )
 
 
-def overdue_filter(df: DataFrame, as_of: str, rules: Rules) -> DataFrame:
+def overdue_filter(df: DataFrame, as_of, rules: Rules) -> DataFrame:
     """Billable and overdue: converted open amount at least the threshold, due date
     strictly before the as-of date, not intercompany, company not excluded (a NULL
     company or name is dropped)."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receivables.config import Rules
-from receivables.functions import key, round2
+from receivables.functions import at_instants, key, round2
 from receivables.operators.balances import (
     cheque_totals,
     customer_po,
@@ -62,7 +62,7 @@ def attach_customer_po(df: DataFrame, ledger: Ledger) -> DataFrame:
             .join(po, "_h_doc", "left"))
 
 
-def report_columns(df: DataFrame, with_acctno: bool = True) -> DataFrame:
+def report_columns(df: DataFrame, with_acctno: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     cols = {
         "company_no": F.col("companyno"),
         "invoice_no": F.col("invoice_no"),
@@ -80,8 +80,8 @@ def report_columns(df: DataFrame, with_acctno: bool = True) -> DataFrame:
         "apply_to_period": F.col("post_gl_date"),
         "customer_po": F.col("cust_po"),
     }
-    return df.select(*[cols[c].alias(c) for c in OVERDUE_COLUMNS
-                       if with_acctno or c != "acctno"])
+    return df.select(*keep, *[cols[c].alias(c) for c in OVERDUE_COLUMNS
+                              if with_acctno or c != "acctno"])
 
 
 def overdue_invoices(ledger: Ledger, as_of: str, rules: Rules = Rules()) -> DataFrame:
@@ -123,9 +123,20 @@ def open_items(ledger: Ledger, as_of: str, rules: Rules = Rules()) -> DataFrame:
 
 def overdue_series(ledger: Ledger, instants: list[str], rules: Rules = Rules()) -> DataFrame:
     """The overdue report at each instant (column ``as_of``), each with its own
-    cut-offs for payments, cheques, voids and due dates."""
-    out = None
-    for t in instants:
-        r = overdue_invoices(ledger, t, rules).withColumn("as_of", F.lit(t).cast("timestamp_ntz"))
-        out = r if out is None else out.unionByName(r)
-    return out
+    cut-offs for payments, cheques, voids and due dates.
+
+    One plan for all instants: payments, ledger lines and cheque lines are
+    read once and each row is copied to the instants it is visible at (dated
+    on or before them); every aggregate and join then carries the instant as
+    one more key.
+    """
+    t, by = F.col("as_of"), ("as_of",)
+    totals = payment_totals(at_instants(ledger.payments, instants, "period_date"), t,
+                            rules.void_status, by)
+    balances = invoice_balances(at_instants(ledger.invoices, instants, "inv_date"), totals, by=by)
+    rows = open_invoices(balances, t, rules)
+    cheques = cheque_totals(rows, ledger.headers,
+                            at_instants(ledger.cheque_lines, instants, "pay_apply"), t, by)
+    billable = overdue_filter(open_amounts(rows, cheques, by), t, rules)
+    billable = exclude_voided(billable, ledger.invoices, rules.void_status)
+    return report_columns(attach_customer_po(billable, ledger), keep=("as_of",))
