@@ -38,19 +38,29 @@ class OpenLines:
     amounts: DataFrame
 
 
-def open_lines(ledger: Ledger, as_of: str, rules: Rules = Rules(),
-               round_first: bool = False, invoices: DataFrame | None = None) -> OpenLines:
+def open_lines(ledger: Ledger, as_of, rules: Rules = Rules(), round_first: bool = False,
+               invoices: DataFrame | None = None,
+               instants: list[str] | None = None) -> OpenLines:
     """Balances, open lines, cheque totals and open amounts at ``as_of``.
 
     ``round_first`` applies the aging report's open test on cent-rounded
     balances. ``invoices`` replaces the ledger lines (for example pre-filtered).
+    With ``instants`` every relation is evaluated at each of them in one plan:
+    payments, ledger lines and cheque lines are copied to the instants they are
+    visible at, and the instant (column ``as_of``) is one more key throughout.
     """
     inv = ledger.invoices if invoices is None else invoices
-    totals = payment_totals(ledger.payments, as_of, rules.void_status)
-    balances = invoice_balances(inv, totals, round_first)
+    pay, chq, by = ledger.payments, ledger.cheque_lines, ()
+    if instants is not None:
+        as_of, by = F.col("as_of"), ("as_of",)
+        pay = at_instants(pay, instants, "period_date")
+        inv = at_instants(inv, instants, "inv_date")
+        chq = at_instants(chq, instants, "pay_apply")
+    totals = payment_totals(pay, as_of, rules.void_status, by)
+    balances = invoice_balances(inv, totals, round_first, by)
     rows = open_invoices(balances, as_of, rules)
-    cheques = cheque_totals(rows, ledger.headers, ledger.cheque_lines, as_of)
-    return OpenLines(totals, balances, rows, cheques, open_amounts(rows, cheques))
+    cheques = cheque_totals(rows, ledger.headers, chq, as_of, by)
+    return OpenLines(totals, balances, rows, cheques, open_amounts(rows, cheques, by))
 
 
 def attach_customer_po(df: DataFrame, ledger: Ledger) -> DataFrame:
@@ -130,13 +140,7 @@ def overdue_series(ledger: Ledger, instants: list[str], rules: Rules = Rules())
     on or before them); every aggregate and join then carries the instant as
     one more key.
     """
-    t, by = F.col("as_of"), ("as_of",)
-    totals = payment_totals(at_instants(ledger.payments, instants, "period_date"), t,
-                            rules.void_status, by)
-    balances = invoice_balances(at_instants(ledger.invoices, instants, "inv_date"), totals, by=by)
-    rows = open_invoices(balances, t, rules)
-    cheques = cheque_totals(rows, ledger.headers,
-                            at_instants(ledger.cheque_lines, instants, "pay_apply"), t, by)
-    billable = overdue_filter(open_amounts(rows, cheques, by), t, rules)
-    billable = exclude_voided(billable, ledger.invoices, rules.void_status)
+    t = F.col("as_of")
+    amounts = open_lines(ledger, t, rules, instants=instants).amounts
+    billable = exclude_voided(overdue_filter(amounts, t, rules), ledger.invoices, rules.void_status)
     return report_columns(attach_customer_po(billable, ledger), keep=("as_of",))
