@@ -109,12 +109,6 @@ def statement_totals(days: DataFrame) -> DataFrame:
     )
 
 
-def targets_frame(spark: SparkSession, routing: Routing) -> DataFrame:
-    """The configured trial targets as a small de-duplicated frame."""
-    rows = sorted(set(routing.trial_targets))
-    return spark.createDataFrame(rows, "customer_name string, company_no int")
-
-
 def flag_trial(statements: DataFrame, routing: Routing) -> DataFrame:
     """Adds ``trial``: (name, company) equals a target exactly, case and blanks included.
 
