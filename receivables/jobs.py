@@ -585,3 +585,24 @@ def ar_aging_publish(spark, ledger_dir, settings=None) -> DataFrame:
     led = _ledger(spark, ledger_dir)
     history = table_dir(spark, f"aging_history/{plan_rem.ledger_key(led)}")
     return plan_aging.publish_aging(spark, aging_report(spark, ledger_dir, s), history, s.as_of)
+
+
+def net_exposure_by_account(spark, ledger_dir, settings=None) -> DataFrame:
+    """Overdue open amount per account against its unapplied credit, and the net.
+
+    Both sides are summed by one grouped aggregate over their union, keyed by
+    the account trimmed at both ends; amounts are in base currency.
+    """
+    s = _s(settings)
+    overdue = overdue_report(spark, ledger_dir, s).select(
+        F.trim("acctno").alias("acctno"), F.lit(1).alias("_n"), F.col("oa").alias("_oa"),
+        F.lit(None).cast("decimal(19,2)").alias("_cr"))
+    credits = _history(spark, ledger_dir, s).balances.where(F.col("open_balance") < 0).select(
+        F.trim("acctno").alias("acctno"), F.lit(0).alias("_n"),
+        F.lit(None).cast("decimal(19,2)").alias("_oa"), F.col("open_balance").alias("_cr"))
+    zero = F.lit(0)
+    g = overdue.unionByName(credits).groupBy("acctno").agg(
+        F.sum("_n").cast("long").alias("overdue_invoices"),
+        F.coalesce(F.sum("_oa"), zero).cast("decimal(19,2)").alias("overdue_oa"),
+        F.coalesce(F.sum("_cr"), zero).cast("decimal(19,2)").alias("unapplied"))
+    return g.withColumn("net", (F.col("overdue_oa") + F.col("unapplied")).cast("decimal(19,2)"))
