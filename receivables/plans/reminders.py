@@ -18,6 +18,7 @@ slices, so every statement is queued exactly once.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from dataclasses import dataclass
 from datetime import datetime
@@ -37,6 +38,10 @@ from receivables.plans.overdue import overdue_invoices
 from receivables.sources import tables
 from receivables.sources.ledger import Ledger
 
+# Outbox slicing: statements per committed slice, and the most slices of a run.
+STATEMENTS_PER_SLICE = 100_000
+MAX_SLICES = 1024
+
 OUTBOX_COLUMNS = ("run_label", "customer_name", "company_no", "from_header", "to", "cc",
                   "reply_to", "subject", "envelope", "body")
 
@@ -154,13 +159,17 @@ def read_outbox(spark: SparkSession, base: str, schema) -> DataFrame:
 
 
 def reminder_run(spark: SparkSession, ledger: Ledger, settings: Settings, mode: str,
-                 run_label: str, root: str | None = None, slices: int = 8,
+                 run_label: str, root: str | None = None, slices: int | None = None,
                  max_slices: int | None = None, year: int | None = None) -> RunOutputs:
     """Runs one reminder run and writes its outputs under the shared folder.
 
     Modes: dry-run (archive bodies, no messages), test (every message to the test
     address), trial-safe (trial targets, safe addresses only), trial (trial
     targets, real contacts), prod (everyone, real contacts).
+
+    The outbox is written in ``slices`` committed parts; by default one per
+    ``STATEMENTS_PER_SLICE`` statements of the run, counted on the run's stored
+    statements so a restart uses the same slicing.
     """
     if mode not in ("dry-run", "test", "trial-safe", "trial", "prod"):
         raise ValueError(f"unknown run mode {mode!r}")
@@ -184,6 +193,8 @@ def reminder_run(spark: SparkSession, ledger: Ledger, settings: Settings, mode:
     done = tables.committed_slices(spark, stmt_base)
     stmt_path = done.get("all") or tables.write_slice(spark, full, stmt_base, "all")
     stmts = spark.read.schema(full.schema).parquet(stmt_path)
+    if slices is None:
+        slices = max(1, min(MAX_SLICES, math.ceil(stmts.count() / STATEMENTS_PER_SLICE)))
 
     routed = st.route(stmts, mode, r)
     routed = rd.statement_file_name(routed, settings.run_time)

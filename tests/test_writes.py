@@ -76,10 +76,10 @@ def test_interrupted_run_resumes_without_loss_or_repeats(spark, small, root):
     s = jobs.SETTINGS
     led = Ledger.of(spark, small)
     label = "2024-06-30 (prod 1)"
-    part = rem.reminder_run(spark, led, s, "prod", label, root=root, max_slices=2)
+    part = rem.reminder_run(spark, led, s, "prod", label, root=root, slices=8, max_slices=2)
     assert part.outbox.count() < rem.reminder_run(spark, led, s, "prod", "other", root=root).outbox.count()
-    full = rem.reminder_run(spark, led, s, "prod", label, root=root).outbox
-    again = rem.reminder_run(spark, led, s, "prod", label, root=root).outbox
+    full = rem.reminder_run(spark, led, s, "prod", label, root=root, slices=8).outbox
+    again = rem.reminder_run(spark, led, s, "prod", label, root=root, slices=8).outbox
     keys = ["run_label", "customer_name", "company_no"]
     assert full.count() == full.select(*keys).distinct().count()
     assert spark_rows(full.drop("body")) == spark_rows(again.drop("body"))
