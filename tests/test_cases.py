@@ -329,3 +329,54 @@ def test_open_item_aliases_take_the_first_present_spelling(spark):
                                "`InvoiceDate` int, `Invoice Date` int")
     out = standardize_columns(df, OPEN_ITEM_ALIASES)
     assert out.columns == ["customer_name", "invoice_no", "balance", "document_date", "Invoice Date"]
+
+
+def days_rows(spark, rows):
+    schema = ("customer_name string, company_no int, acctno string, invoice_no string, "
+              "due_date timestamp_ntz, coa decimal(19,2), currency string")
+    return spark.createDataFrame(rows, schema)
+
+
+def test_statement_takes_the_account_of_its_earliest_invoice(spark):
+    days = days_rows(spark, [("ACME", 1, " A1 ", "I2", ts("2024-06-01 00:00"), d(10), "USD"),
+                             ("ACME", 1, "A2 ", "I1", ts("2024-05-01 00:00"), d(20), "USD"),
+                             ("ACME", 1, None, "I0", ts("2024-01-01 00:00"), d(5), "USD")])
+    r = st.statement_totals(days).first()
+    assert (r.acctno, r.account_count, r.invoice_count) == ("A2", 2, 3)
+
+
+def test_statement_total_adds_currencies_and_counts_them(spark):
+    days = days_rows(spark, [("ACME", 1, "A1", "I1", ts("2024-05-01 00:00"), d(100), "USD"),
+                             ("ACME", 1, "A1", "I2", ts("2024-05-02 00:00"), d(50), "EUR"),
+                             (None, None, "A1", "I3", ts("2024-05-02 00:00"), None, None)])
+    got = {(r.customer_name, r.company_no): (r.total_amount, r.currency_count)
+           for r in st.statement_totals(days).collect()}
+    assert got == {("ACME", 1): (Decimal("150.00"), 2), (None, None): (Decimal("0.00"), 0)}
+
+
+def routed(spark, mode, to, cc, trial=True):
+    from receivables.config import Routing
+    r = Routing(global_cc=("G@x.test",), test_address="t@x.test", safe_to=("s@x.test",),
+                safe_cc=("sc@x.test",))
+    df = spark.createDataFrame([("ACME", 1, to, cc, trial)],
+                               "customer_name string, company_no int, to_emails array<string>, "
+                               "cc_emails array<string>, trial boolean")
+    return st.route(df, mode, r).collect()
+
+
+def test_test_mode_redirects_to_and_copies_no_customer(spark):
+    r = routed(spark, "test", ["c@x.test"], ["cc@x.test"])[0]
+    assert (r.skipped, r.to, r.cc) == (False, ["t@x.test"], [])
+
+
+def test_trial_safe_uses_safe_addresses_and_skips_without_real_to(spark):
+    r = routed(spark, "trial-safe", ["c@x.test"], ["cc@x.test"])[0]
+    assert (r.to, r.cc) == (["s@x.test"], ["G@x.test", "sc@x.test"])
+    s = routed(spark, "trial-safe", [], ["cc@x.test"])[0]
+    assert (s.skipped, s.to, s.cc) == (True, [], ["cc@x.test"])
+    assert routed(spark, "trial", ["c@x.test"], [], trial=False) == []
+
+
+def test_prod_mode_merges_global_and_contact_copies(spark):
+    r = routed(spark, "prod", [" c@x.test ", ""], ["g@x.test", "k@x.test"])[0]
+    assert (r.to, r.cc) == (["c@x.test"], ["G@x.test", "k@x.test"])
