@@ -80,7 +80,9 @@ def test_credit_history_agrees_with_the_closed_form(spark, sf):
     assert c.where(residue & (F.col("closed_form") != 0)).count() == 0
 
 
-PLAN_JOBS = ("overdue_report", "aging_report", "reminder_statements", "statement_invoice_rows")
+PLAN_JOBS = ("overdue_report", "overdue_invoices_sql", "aging_report", "reminder_statements",
+             "statement_invoice_rows", "aging_month_end_series", "overdue_month_end_series",
+             "rendered_statements", "net_exposure_by_account")
 
 
 @pytest.mark.parametrize("name", PLAN_JOBS)
