@@ -24,6 +24,7 @@ from receivables.operators.balances import (
     payment_totals,
 )
 from receivables.operators.overdue import OVERDUE_COLUMNS, overdue_filter
+from receivables.session import shared_dir
 from receivables.sources.ledger import Ledger
 
 
@@ -40,7 +41,7 @@ class OpenLines:
 
 def open_lines(ledger: Ledger, as_of, rules: Rules = Rules(), round_first: bool = False,
                invoices: DataFrame | None = None,
-               instants: list[str] | None = None) -> OpenLines:
+               instants: list[str] | None = None, materialize: bool = False) -> OpenLines:
     """Balances, open lines, cheque totals and open amounts at ``as_of``.
 
     ``round_first`` applies the aging report's open test on cent-rounded
@@ -48,6 +49,10 @@ def open_lines(ledger: Ledger, as_of, rules: Rules = Rules(), round_first: bool
     With ``instants`` every relation is evaluated at each of them in one plan:
     payments, ledger lines and cheque lines are copied to the instants they are
     visible at, and the instant (column ``as_of``) is one more key throughout.
+
+    The open lines feed both the cheque totals and the amounts. With
+    ``materialize`` they are written once with ``checkpoint()`` to the shared
+    folder, so the balances (a shuffle of every ledger line) run once.
     """
     inv = ledger.invoices if invoices is None else invoices
     pay, chq, by = ledger.payments, ledger.cheque_lines, ()
@@ -59,6 +64,9 @@ def open_lines(ledger: Ledger, as_of, rules: Rules = Rules(), round_first: bool
     totals = payment_totals(pay, as_of, rules.void_status, by)
     balances = invoice_balances(inv, totals, round_first, by)
     rows = open_invoices(balances, as_of, rules)
+    if materialize:
+        shared_dir(rows.sparkSession)
+        rows = rows.checkpoint()
     cheques = cheque_totals(rows, ledger.headers, chq, as_of, by)
     return OpenLines(totals, balances, rows, cheques, open_amounts(rows, cheques, by))
 
@@ -96,7 +104,7 @@ def report_columns(df: DataFrame, with_acctno: bool = True, keep: tuple[str, ...
 
 def overdue_invoices(ledger: Ledger, as_of: str, rules: Rules = Rules()) -> DataFrame:
     """The overdue report at ``as_of`` (15 columns, no order)."""
-    lines = open_lines(ledger, as_of, rules)
+    lines = open_lines(ledger, as_of, rules, materialize=True)
     billable = overdue_filter(lines.amounts, as_of, rules)
     billable = exclude_voided(billable, ledger.invoices, rules.void_status)
     return report_columns(attach_customer_po(billable, ledger))
@@ -141,6 +149,6 @@ def overdue_series(ledger: Ledger, instants: list[str], rules: Rules = Rules())
     one more key.
     """
     t = F.col("as_of")
-    amounts = open_lines(ledger, t, rules, instants=instants).amounts
+    amounts = open_lines(ledger, t, rules, instants=instants, materialize=True).amounts
     billable = exclude_voided(overdue_filter(amounts, t, rules), ledger.invoices, rules.void_status)
     return report_columns(attach_customer_po(billable, ledger), keep=("as_of",))

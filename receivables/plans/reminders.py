@@ -35,6 +35,7 @@ from receivables.operators import runs
 from receivables.operators import statements as st
 from receivables.operators.overdue import days_overdue
 from receivables.plans.overdue import overdue_invoices
+from receivables.session import shared_dir
 from receivables.sources import tables
 from receivables.sources.ledger import Ledger
 
@@ -53,9 +54,12 @@ def overdue_days_report(ledger: Ledger, as_of: str, rules: Rules) -> DataFrame:
 def statements_frame(days: DataFrame, with_rows: bool = False) -> DataFrame:
     """One row per statement: first account, counts and total by aggregation,
     and (``with_rows``) its invoice rows rendered page by page."""
-    totals = st.statement_totals(days)
     if not with_rows:
-        return totals
+        return st.statement_totals(days)
+    # Totals and pages both read the overdue rows: write them once.
+    shared_dir(days.sparkSession)
+    days = days.checkpoint()
+    totals = st.statement_totals(days)
     rows = st.statement_rows_html(st.statement_pages(days), rd.row_html)
     keys = list(st.GROUP)
     return totals.join(rows, [totals[k].eqNullSafe(rows[k]) for k in keys], "left").select(
