@@ -28,7 +28,6 @@ from receivables.functions import (
 from receivables.operators import aging as ag
 from receivables.operators import credits as cr
 from receivables.plans.overdue import open_lines
-from receivables.session import shared_dir
 from receivables.sources import tables
 from receivables.sources.ledger import Ledger
 
@@ -90,17 +89,17 @@ def aging_inputs(ledger: Ledger, as_of, rules: Rules = Rules(),
     Each line set feeds the report twice (as items and as the aging rows they
     are joined to), and the two uses prune different columns, so Spark would
     evaluate the whole balance and credit history twice. With ``materialize``
-    both sets are written once to the checkpoint folder (``checkpoint()``,
-    which also cuts their lineage) and both uses read them.
+    and a large ledger both sets are written once to the shared folder and
+    both uses read them.
     """
     by = () if instants is None else ("as_of",)
     t = as_of if instants is None else F.col("as_of")
     amounts = open_lines(ledger, t, rules, round_first=True, instants=instants).amounts
     credit_lines = cr.open_credits(credit_history(ledger, t, instants).balances,
                                    ledger.invoices, by)
-    if materialize:
-        shared_dir(amounts.sparkSession)
-        amounts, credit_lines = amounts.checkpoint(), credit_lines.checkpoint()
+    if materialize and ledger.is_large():
+        amounts = tables.materialize(amounts, "aging_open_lines")
+        credit_lines = tables.materialize(credit_lines, "aging_credit_lines")
     return AgingInputs(amounts, ag.invoice_aging_rows(amounts, t, by), credit_lines,
                        ag.credit_aging_rows(credit_lines, t, by), by)
 

@@ -24,7 +24,7 @@ from receivables.operators.balances import (
     payment_totals,
 )
 from receivables.operators.overdue import OVERDUE_COLUMNS, overdue_filter
-from receivables.session import shared_dir
+from receivables.sources import tables
 from receivables.sources.ledger import Ledger
 
 
@@ -51,8 +51,9 @@ def open_lines(ledger: Ledger, as_of, rules: Rules = Rules(), round_first: bool
     visible at, and the instant (column ``as_of``) is one more key throughout.
 
     The open lines feed both the cheque totals and the amounts. With
-    ``materialize`` they are written once with ``checkpoint()`` to the shared
-    folder, so the balances (a shuffle of every ledger line) run once.
+    ``materialize`` and a large ledger they are written once to the shared
+    folder and read back, so the balances (a shuffle of every ledger line) run
+    once.
     """
     inv = ledger.invoices if invoices is None else invoices
     pay, chq, by = ledger.payments, ledger.cheque_lines, ()
@@ -64,9 +65,8 @@ def open_lines(ledger: Ledger, as_of, rules: Rules = Rules(), round_first: bool
     totals = payment_totals(pay, as_of, rules.void_status, by)
     balances = invoice_balances(inv, totals, round_first, by)
     rows = open_invoices(balances, as_of, rules)
-    if materialize:
-        shared_dir(rows.sparkSession)
-        rows = rows.checkpoint()
+    if materialize and ledger.is_large():
+        rows = tables.materialize(rows, "open_lines")
     cheques = cheque_totals(rows, ledger.headers, chq, as_of, by)
     return OpenLines(totals, balances, rows, cheques, open_amounts(rows, cheques, by))
 

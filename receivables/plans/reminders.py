@@ -35,7 +35,6 @@ from receivables.operators import runs
 from receivables.operators import statements as st
 from receivables.operators.overdue import days_overdue
 from receivables.plans.overdue import overdue_invoices
-from receivables.session import shared_dir
 from receivables.sources import tables
 from receivables.sources.ledger import Ledger
 
@@ -51,14 +50,15 @@ def overdue_days_report(ledger: Ledger, as_of: str, rules: Rules) -> DataFrame:
     return days_overdue(overdue_invoices(ledger, as_of, rules), as_of)
 
 
-def statements_frame(days: DataFrame, with_rows: bool = False) -> DataFrame:
+def statements_frame(days: DataFrame, with_rows: bool = False,
+                     materialize: bool = False) -> DataFrame:
     """One row per statement: first account, counts and total by aggregation,
-    and (``with_rows``) its invoice rows rendered page by page."""
+    and (``with_rows``) its invoice rows rendered page by page. Totals and
+    pages both read the overdue rows; with ``materialize`` those are written once."""
     if not with_rows:
         return st.statement_totals(days)
-    # Totals and pages both read the overdue rows: write them once.
-    shared_dir(days.sparkSession)
-    days = days.checkpoint()
+    if materialize:
+        days = tables.materialize(days, "statement_rows")
     totals = st.statement_totals(days)
     rows = st.statement_rows_html(st.statement_pages(days), rd.row_html)
     keys = list(st.GROUP)
@@ -70,7 +70,7 @@ def reminder_statements(ledger: Ledger, as_of: str, rules: Rules, routing: Routi
                         with_rows: bool = False) -> DataFrame:
     """Statements with recipients' address lists and the trial flag."""
     days = overdue_days_report(ledger, as_of, rules)
-    frame = statements_frame(days, with_rows)
+    frame = statements_frame(days, with_rows, materialize=ledger.is_large())
     book = ct.address_book(ct.contact_roles(ledger.contacts, rules))
     return st.flag_trial(st.attach_addresses(frame, book), routing)
 

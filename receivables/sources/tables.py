@@ -112,3 +112,13 @@ def write_slice(spark: SparkSession, df: DataFrame, base: str, slice_id: str) ->
     path = f"{base}/{slice_id}~{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def materialize(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Writes an intermediate result once (one Spark job) under the shared folder
+    and returns it read back, so later steps that use it twice do not evaluate
+    its plan twice and start from the written files."""
+    spark = df.sparkSession
+    path = f"{table_dir(spark, f'intermediate/{name}', root)}/{new_version()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

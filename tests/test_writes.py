@@ -150,3 +150,14 @@ def test_outbox_messages_follow_the_production_log(spark, data_dir):
     assert out.where(~F.col("from_header").rlike("^Accounts Receivable <[^<>]+>$")).count() == 0
     assert out.where(F.col("subject") != F.concat(
         F.lit("[REMINDER] Outstanding Invoices - "), F.col("customer_name"))).count() == 0
+
+
+def test_materialized_intermediates_give_the_same_results(spark, data_dir, monkeypatch):
+    from receivables.sources import ledger as ledger_module
+    d = f"{data_dir}/sf0.01"
+    names = ("overdue_report", "aging_report", "reminder_statements", "aging_month_end_series")
+    plain = {n: spark_rows(getattr(jobs, n)(spark, d)) for n in names}
+    monkeypatch.setattr(ledger_module, "MATERIALIZE_BYTES", 0)
+    assert Ledger.of(spark, d).is_large()
+    for n in names:
+        assert spark_rows(getattr(jobs, n)(spark, d)) == plain[n], n
