@@ -403,13 +403,8 @@ def merged_cc(spark, ledger_dir, settings=None) -> DataFrame:
 def routed_recipients(spark, ledger_dir, settings=None) -> DataFrame:
     """Effective To and CC of every statement under each run mode."""
     s = _s(settings)
-    base = _statements(spark, ledger_dir, s)
-    out = None
-    for mode in RUN_MODES:
-        r = st.route(base, mode, s.routing).select(
-            "mode", "customer_name", "company_no", "skipped", "to", "cc")
-        out = r if out is None else out.unionByName(r)
-    return out
+    return st.route_all(_statements(spark, ledger_dir, s), RUN_MODES, s.routing).select(
+        "mode", "customer_name", "company_no", "skipped", "to", "cc")
 
 
 def statement_invoice_rows(spark, ledger_dir, settings=None) -> DataFrame:

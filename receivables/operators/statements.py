@@ -168,16 +168,15 @@ def normalize_recipients(col: F.Column) -> F.Column:
     return F.filter(F.transform(col, lambda a: strip_ws(a)), lambda a: a.isNotNull() & (a != ""))
 
 
-def route(statements: DataFrame, mode: str, routing: Routing) -> DataFrame:
-    """Effective recipients of each statement in run ``mode``.
+TRIAL_MODES = ("trial", "trial-safe")
+
+
+def route_columns(mode: str, routing: Routing) -> dict[str, F.Column]:
+    """``skipped``, ``to`` and ``cc`` of a statement in run ``mode``.
 
     ``skipped`` is decided on the account's real To list, before any redirect;
-    a skipped statement has no To and only its contact CC. ``trial`` and
-    ``trial-safe`` keep only trial targets.
+    a skipped statement has no To and only its contact CC.
     """
-    df = statements
-    if mode in ("trial", "trial-safe"):
-        df = df.where(F.col("trial"))
     real_to = normalize_recipients(F.col("to_emails"))
     skipped = F.size(real_to) == 0
     empty = F.array().cast("array<string>")
@@ -191,9 +190,24 @@ def route(statements: DataFrame, mode: str, routing: Routing) -> DataFrame:
         to, cc = lits(routing.safe_to), F.concat(lits(routing.global_cc), lits(routing.safe_cc))
     else:
         to, cc = real_to, merge_cc(routing.global_cc, F.col("cc_emails"))
-    return df.withColumns({
-        "mode": F.lit(mode),
-        "skipped": skipped,
-        "to": F.when(skipped, empty).otherwise(to),
-        "cc": F.when(skipped, F.col("cc_emails")).otherwise(cc),
-    })
+    return {"skipped": skipped, "to": F.when(skipped, empty).otherwise(to),
+            "cc": F.when(skipped, F.col("cc_emails")).otherwise(cc)}
+
+
+def route(statements: DataFrame, mode: str, routing: Routing) -> DataFrame:
+    """Effective recipients of each statement in run ``mode``; ``trial`` and
+    ``trial-safe`` keep only trial targets."""
+    df = statements.where(F.col("trial")) if mode in TRIAL_MODES else statements
+    return df.withColumns({"mode": F.lit(mode), **route_columns(mode, routing)})
+
+
+def route_all(statements: DataFrame, modes: tuple[str, ...], routing: Routing) -> DataFrame:
+    """Recipients under several modes from one pass over the statements: each
+    mode's columns are built side by side and exploded into one row per mode,
+    trial-only modes kept for trial targets."""
+    per_mode = [F.struct(F.lit(m).alias("mode"),
+                         *[c.alias(k) for k, c in route_columns(m, routing).items()])
+                for m in modes]
+    rows = statements.select("*", F.explode(F.array(*per_mode)).alias("_r"))
+    keep = ~F.col("_r.mode").isin(*TRIAL_MODES) | F.col("trial")
+    return rows.where(keep).select(*statements.columns, "_r.mode", "_r.skipped", "_r.to", "_r.cc")
