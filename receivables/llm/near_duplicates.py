@@ -4,10 +4,10 @@ Texts become sets of word shingles. Documents with equal sets are one class from
 start. Each class is posted under every (coordinate, value) of its MinHash signature.
 Values that only one class has are skipped, and so are a class's most frequent ones:
 two classes that agree on `matches` coordinates still meet under one of the rest.
-Classes that meet are compared in blocks of bounded size. There, collisions of the
-whole signatures are counted, pairs with enough of them are confirmed on their full
-sets, and pairs that are connected already are left out. Blocks return links, never
-all pairs of a group.
+Classes that meet are compared in blocks of bounded size: first the collisions of
+their whole signatures are counted, and then pairs with enough of them are confirmed
+on their full sets. Classes that are connected already need no further link, so
+blocks return links and never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -107,32 +107,65 @@ def confirmed_links(signatures: np.ndarray, sets: np.ndarray, offsets: np.ndarra
     return links
 
 
+def _links(block: pa.Table, links: list[tuple[int, int]]) -> pa.Table:
+    classes = block.column("class").combine_chunks()
+    return pa.table({k: classes.take(pa.array([x[i] for x in links], pa.int64())) for i, k in enumerate("ab")})
+
+
+def _signature_rows(block: pa.Table) -> np.ndarray:
+    return block.column("signature").combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)
+
+
+def _count(matches: int):
+    def run(block: pa.Table) -> pa.Table:
+        signatures, label, links = _signature_rows(block), np.arange(block.num_rows), []
+        for x in range(1, len(signatures)):
+            near = np.flatnonzero((signatures[:x] == signatures[x]).sum(1) >= matches)
+            for other in np.unique(label[near]).tolist():
+                links.append((x, int(near[label[near] == other][0])))
+            label[np.isin(label, label[near])] = x
+        return _links(block, links)
+    return run
+
+
 def _confirm(size: int, matches: int, percent: int):
     def run(block: pa.Table) -> pa.Table:
         sets, offsets = shingle_sets(split_words(block.column("text").combine_chunks()), size)
-        signatures = np.array(block.column("signature").to_pylist(), np.int32).reshape(block.num_rows, -1)
-        links = confirmed_links(signatures, sets, offsets, matches, percent)
-        keys = block.column("set_key").combine_chunks()
-        a, b = (pa.array([x[k] for x in links], pa.int64()) for k in (0, 1))
-        return pa.table({"a": keys.take(a), "b": keys.take(b)})
+        return _links(block, confirmed_links(_signature_rows(block), sets, offsets, matches, percent))
     return run
 
 
-def _meeting_classes(classes: DataFrame, matches: int) -> DataFrame:
-    """Classes that meet others under a posting, with the cluster they can be linked in."""
-    postings = classes.select("set_key", F.posexplode("signature").alias("coordinate", "value"))
+def _clusters(links: DataFrame) -> DataFrame:
+    """Every linked class with its component, the smallest class included."""
+    found = connected_components(links)
+    return stored(found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
+                  .withColumnRenamed("node", "class"), "clusters")
+
+
+def _meeting(classes: DataFrame, matches: int) -> DataFrame:
+    """Clusters of classes that meet under a posting of their prefixes."""
+    postings = classes.select("class", F.posexplode("signature").alias("coordinate", "value"))
     frequent = postings.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
-    mine = Window.partitionBy("set_key")
+    mine = Window.partitionBy("class")
     prefixes = stored(
         postings.join(frequent, ["coordinate", "value"])
         .select("*", F.count("*").over(mine).alias("shared"), F.row_number().over(mine.orderBy("n", "coordinate")).alias("place"))
-        .where(F.col("place") <= F.col("shared") - (matches - 1)).select("set_key", "coordinate", "value"), "postings")
-    first = stored(prefixes.groupBy("coordinate", "value").agg(F.min("set_key").alias("first"), F.count("*").alias("n"))
+        .where(F.col("place") <= F.col("shared") - (matches - 1)).select("class", "coordinate", "value"), "postings")
+    first = stored(prefixes.groupBy("coordinate", "value").agg(F.min("class").alias("first"), F.count("*").alias("n"))
                    .where("n > 1").drop("n"), "postings")
-    clusters = connected_components(prefixes.join(first, ["coordinate", "value"])
-                                    .select(F.col("set_key").alias("a"), F.col("first").alias("b")))
-    roots = clusters.select(F.col("component").alias("node"), "component").distinct()
-    return stored(clusters.unionByName(roots), "clusters")
+    return _clusters(prefixes.join(first, ["coordinate", "value"]).select(F.col("class").alias("a"), F.col("first").alias("b")))
+
+
+def _in_blocks(clusters: DataFrame) -> DataFrame:
+    """Each class with the blocks it is compared in. Clusters of up to BLOCK_CLASSES
+    share blocks; a larger one is cut into parts, with a block for every two of them."""
+    sizes = stored(clusters.groupBy("component").agg(F.count("*").alias("n")), "sizes")
+    parts = F.ceil(F.col("n") / BLOCK_CLASSES).cast("int")
+    shared = F.pmod(F.xxhash64("component"), F.lit(max(1, clusters.count() // BLOCK_CLASSES)))
+    return clusters.join(sizes, "component").select(
+        "class", F.when(parts > 1, F.col("component")).alias("cluster"), F.when(parts == 1, shared).alias("bucket"),
+        F.pmod(F.xxhash64("class"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
+    ).select("class", "cluster", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, matches: int = MATCHES) -> DataFrame:
@@ -151,28 +184,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sets = stored(rows.mapInArrow(_signatures(shingle_words), _SIGNATURES), "signatures")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     classes = stored(sets.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min(place).alias("first"), F.first("signature").alias("signature")), "classes")
-    members = _meeting_classes(classes, matches)
-
-    # Clusters of up to a block's size share blocks; larger ones are split into several, and all pairs of these are compared.
-    sizes = members.groupBy("component").agg(F.count("*").alias("n"))
-    total = members.count()
-    parts = F.ceil(F.col("n") / BLOCK_CLASSES).cast("int")
-    shared = F.pmod(F.xxhash64("component"), F.lit(max(1, total // BLOCK_CLASSES)))
-    part = F.when(parts > 1, F.pmod(F.xxhash64("node"), parts)).otherwise(0).cast("int")
-    other = F.explode(F.sequence(F.lit(0), parts - 1))
-    found = (members.join(stored(sizes, "sizes"), "component").join(classes, F.col("node") == F.col("set_key"))
-             .select("set_key", "signature", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"),
-                     F.when(parts > 1, F.col("component")).alias("cluster"), F.when(parts == 1, shared).alias("bucket"),
-                     part.alias("part"), parts.alias("parts")))
-    texts = (rows.join(found, rows.doc_id.eqNullSafe(found.first_id) & (rows.text_hash == found.first_hash))
-             .select(*found.columns, "text").dropDuplicates(["set_key"]))
-    blocks = texts.select("set_key", "signature", "text", "cluster", "bucket", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    links = (blocks.groupBy("cluster", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-             .applyInArrow(_confirm(shingle_words, matches, percent), "a binary, b binary"))
-    linked = connected_components(links)
-    joined = classes.select("set_key", "first").join(linked.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "set_key", "first", F.coalesce("component", "set_key").alias("component"))
+        F.min(place).alias("first"), F.first("signature").alias("signature")).withColumn("class", F.monotonically_increasing_id()), "classes")
+
+    block, links = ["cluster", "bucket", "low", "high"], "a long, b long"
+    signatures = classes.select("class", "signature")
+    alike = _clusters(_in_blocks(_meeting(classes, matches)).join(signatures, "class").groupBy(block).applyInArrow(_count(matches), links))
+    wanted = classes.join(alike, "class").select("class", "signature", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+    texts = (rows.join(wanted, rows.doc_id.eqNullSafe(wanted.first_id) & (rows.text_hash == wanted.first_hash))
+             .select("class", "signature", "text").dropDuplicates(["class"]))
+    linked = connected_components(_in_blocks(alike).join(texts, "class").groupBy(block).applyInArrow(_confirm(shingle_words, matches, percent), links))
+
+    joined = classes.select("set_key", "first", "class").join(linked.withColumnRenamed("node", "class"), "class", "left").select(
+        "set_key", "first", F.coalesce("component", "class").alias("component"))
     firsts = joined.groupBy("component").agg(F.min("first").alias("keeper"))
     keepers = stored(joined.join(firsts, "component").select("set_key", "keeper"), "keepers")
     alone = F.col("keeper").isNull()
