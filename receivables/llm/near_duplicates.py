@@ -24,6 +24,7 @@ from receivables.llm.words import Words, slices, split_words
 COORDINATES = 32
 MATCHES = 16  # two sets of similarity 0.8 agree on fewer coordinates once in 10,000 times
 BLOCK_CLASSES = 1000
+SHARED_CLASSES = 250
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = np.random.default_rng(8).integers(0, 1 << 32, COORDINATES, dtype=np.uint32)
 _SIGNATURES = "doc_id long, text_hash long, n_shingles long, set_key binary, signature array<int>"
@@ -143,7 +144,7 @@ def _clusters(links: DataFrame) -> DataFrame:
 
 
 def _meeting(classes: DataFrame, matches: int) -> DataFrame:
-    """Clusters of classes that meet under a posting of their prefixes."""
+    """The classes under each posting that is in their prefix; component is the posting."""
     postings = classes.select("class", F.posexplode("signature").alias("coordinate", "value"))
     frequent = postings.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
     mine = Window.partitionBy("class")
@@ -151,17 +152,15 @@ def _meeting(classes: DataFrame, matches: int) -> DataFrame:
         postings.join(frequent, ["coordinate", "value"])
         .select("*", F.count("*").over(mine).alias("shared"), F.row_number().over(mine.orderBy("n", "coordinate")).alias("place"))
         .where(F.col("place") <= F.col("shared") - (matches - 1)).select("class", "coordinate", "value"), "postings")
-    first = stored(prefixes.groupBy("coordinate", "value").agg(F.min("class").alias("first"), F.count("*").alias("n"))
-                   .where("n > 1").drop("n"), "postings")
-    return _clusters(prefixes.join(first, ["coordinate", "value"]).select(F.col("class").alias("a"), F.col("first").alias("b")))
+    return prefixes.select("class", F.xxhash64("coordinate", "value").alias("component"))
 
 
 def _in_blocks(clusters: DataFrame) -> DataFrame:
-    """Each class with the blocks it is compared in. Clusters of up to BLOCK_CLASSES
+    """Each class with the blocks it is compared in. Components of up to BLOCK_CLASSES
     share blocks; a larger one is cut into parts, with a block for every two of them."""
-    sizes = stored(clusters.groupBy("component").agg(F.count("*").alias("n")), "sizes")
+    sizes = stored(clusters.groupBy("component").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
     parts = F.ceil(F.col("n") / BLOCK_CLASSES).cast("int")
-    shared = F.pmod(F.xxhash64("component"), F.lit(max(1, clusters.count() // BLOCK_CLASSES)))
+    shared = F.pmod(F.xxhash64("component"), F.lit(max(1, clusters.count() // SHARED_CLASSES)))
     return clusters.join(sizes, "component").select(
         "class", F.when(parts > 1, F.col("component")).alias("cluster"), F.when(parts == 1, shared).alias("bucket"),
         F.pmod(F.xxhash64("class"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
