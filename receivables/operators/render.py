@@ -37,44 +37,27 @@ def invoice_display(item) -> dict:
     }
 
 
-def statement_rows(groups: DataFrame) -> DataFrame:
-    """One row per invoice of each statement with its position and display values."""
-    e = groups.select("customer_name", "company_no",
-                      F.posexplode("invoices").alias("_pos", "_item"))
-    d = invoice_display(F.col("_item"))
-    return e.select("customer_name", "company_no", (F.col("_pos") + 1).cast("int").alias("position"),
-                    *[v.alias(k) for k, v in d.items()])
+def _row(cells: dict[str, F.Column]) -> F.Column:
+    """A table row whose cells carry their column's name as class, for the template's styles."""
+    parts = [F.concat(F.lit(f"<td class='{name}'>"), F.coalesce(v.cast("string"), F.lit("")), F.lit("</td>"))
+             for name, v in cells.items()]
+    return F.concat(F.lit("<tr>"), *parts, F.lit("</tr>"))
 
 
 def row_html(item) -> F.Column:
     """The ``<tr>`` of one invoice element."""
     d = invoice_display(item)
-
-    def cell(v):
-        return F.concat(F.lit("<td>"), v, F.lit("</td>"))
-
-    def amount(v):
-        return F.concat(F.lit('<td class="amount">'), v, F.lit("</td>"))
-
-    return F.concat(
-        F.lit("<tr>"), cell(d["po"]), cell(d["invoice_no"]), cell(d["invoice_date"]),
-        amount(d["invoice_amount"]), amount(d["open_balance"]), cell(d["currency"]),
-        cell(d["due_date"]),
-        F.lit('<td style="text-align:center"><strong>'),
-        F.coalesce(d["days_overdue"].cast("string"), F.lit("")),
-        F.lit("</strong></td></tr>"))
+    return _row({c: d[c] for c in ("po", "invoice_no", "invoice_date", "invoice_amount", "open_balance",
+                                   "currency", "due_date", "days_overdue")})
 
 
 def compact_row_html(item) -> F.Column:
-    """The older six-column ``<tr>``: date, PO, number, $ amount, $ balance, due date."""
-    return F.concat(
-        F.lit("<tr><td>"), format_us_date(item["document_date"]),
-        F.lit("</td><td>"), escape_html(item["customer_po"]),
-        F.lit("</td><td><strong>"), escape_html(item["invoice_no"]),
-        F.lit('</strong></td><td class="amount">$'),
-        F.coalesce(format_amount(item["converted_invoice_total"]), F.lit("0.00")),
-        F.lit('</td><td class="amount">$'), F.coalesce(format_amount(item["coa"]), F.lit("0.00")),
-        F.lit("</td><td>"), format_us_date(item["due_date"]), F.lit("</td></tr>"))
+    """The older six-column ``<tr>``: date, PO, number, amount, balance, due date."""
+    return _row({
+        "invoice_date": format_us_date(item["document_date"]), "po": escape_html(item["customer_po"]),
+        "invoice_no": escape_html(item["invoice_no"]),
+        "invoice_amount": F.coalesce(format_amount(item["converted_invoice_total"]), F.lit("0.00")),
+        "open_balance": F.coalesce(format_amount(item["coa"]), F.lit("0.00")), "due_date": format_us_date(item["due_date"])})
 
 
 def fill_template(template: str, values: dict[str, F.Column]) -> F.Column:
@@ -126,7 +109,7 @@ def render_compact(groups: DataFrame, year: int, template: str | None = None) ->
     })
     return groups.select(
         "customer_name", "company_no",
-        F.concat(F.lit("Statement of Accounts - Overdue Balance - "),
+        F.concat(F.lit("Overdue balance of "),
                  F.coalesce(F.col("customer_name"), F.lit("None"))).alias("subject"),
         total.cast("decimal(19,2)").alias("total_balance"),
         F.size("invoices").cast("long").alias("invoice_count"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from receivables.config import Routing
 from receivables.functions import money2, strip_ws
+from receivables.sources import tables
 
 GROUP = ("customer_name", "company_no")
 INVOICE_FIELDS = ("invoice_no", "customer_po", "document_date", "due_date",
@@ -72,12 +73,13 @@ def number_within_groups(df: DataFrame, group: tuple[str, ...], order: tuple[str
     Rows are range-partitioned on (group, order), so a very large group spans
     many partitions. Each (partition, group) piece is numbered locally; the
     pieces' sizes, a small table with one row per piece, give each piece its
-    offset. Rows tied on ``order`` get distinct numbers in an arbitrary order.
+    offset. The partitioned rows are written once, so that numbers and offsets
+    refer to the same pieces. Rows tied on ``order`` get distinct numbers in an arbitrary order.
     """
     spark: SparkSession = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in (*group, *order)]
-    ranged = df.repartitionByRange(n, *cols).withColumn("_pid", F.spark_partition_id())
+    ranged = tables.materialize(df.repartitionByRange(n, *cols).withColumn("_pid", F.spark_partition_id()), "ranged_rows")
     piece = Window.partitionBy("_pid", *group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = ranged.withColumn("_local", F.row_number().over(piece))
     sizes = local.groupBy("_pid", *group).agg(F.max("_local").alias("_size"))

@@ -97,7 +97,7 @@ def aging_inputs(ledger: Ledger, as_of, rules: Rules = Rules(),
     amounts = open_lines(ledger, t, rules, round_first=True, instants=instants).amounts
     credit_lines = cr.open_credits(credit_history(ledger, t, instants).balances,
                                    ledger.invoices, by)
-    if materialize and ledger.is_large():
+    if materialize:
         amounts = tables.materialize(amounts, "aging_open_lines")
         credit_lines = tables.materialize(credit_lines, "aging_credit_lines")
     return AgingInputs(amounts, ag.invoice_aging_rows(amounts, t, by), credit_lines,
@@ -190,6 +190,6 @@ def publish_aging(spark, report: DataFrame, history_path: str, as_of: str) -> Da
     """Writes one instant's report into the history table partitioned by
     ``as_of_day``, replacing only that instant's partition (one Spark job, so
     an interrupted run never leaves a mix), and returns that instant's rows."""
-    tables.publish_partition(spark, report, history_path, "as_of_day")
+    tables.publish_partition(spark, report, history_path, "as_of_day", as_of)
     return (spark.read.schema(report.schema).parquet(history_path)
             .where(F.col("as_of_day") == as_of_lit(as_of)).select(*report.columns))

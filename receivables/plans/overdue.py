@@ -65,7 +65,7 @@ def open_lines(ledger: Ledger, as_of, rules: Rules = Rules(), round_first: bool
     totals = payment_totals(pay, as_of, rules.void_status, by)
     balances = invoice_balances(inv, totals, round_first, by)
     rows = open_invoices(balances, as_of, rules)
-    if materialize and ledger.is_large():
+    if materialize:
         rows = tables.materialize(rows, "open_lines")
     cheques = cheque_totals(rows, ledger.headers, chq, as_of, by)
     return OpenLines(totals, balances, rows, cheques, open_amounts(rows, cheques, by))

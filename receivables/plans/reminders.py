@@ -10,20 +10,17 @@ reads that table: the outbox (messages for a separate mailer), the statement
 archive (dry runs), the run log table and its CSV. Delivery stays outside
 Spark, so a retried task can never send twice.
 
-The outbox is written in hash slices of the statement key, each committed by
-its own Spark job. Restarting a run with the same label skips committed
-slices, so every statement is queued exactly once.
+A run is known by its ledger and label. Restarting it reuses what is committed:
+its statements, its outbox and its log with the delivery results merged so far.
+Other settings under the same label are an error, so no message is queued twice.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 import re
 from dataclasses import dataclass
 from datetime import datetime
-from functools import lru_cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +35,6 @@ from receivables.plans.overdue import overdue_invoices
 from receivables.sources import tables
 from receivables.sources.ledger import Ledger
 
-# Outbox slicing: statements per committed slice, and the most slices of a run.
-STATEMENTS_PER_SLICE = 100_000
-MAX_SLICES = 1024
-
 OUTBOX_COLUMNS = ("run_label", "customer_name", "company_no", "from_header", "to", "cc",
                   "reply_to", "subject", "envelope", "body")
 
@@ -70,7 +63,7 @@ def reminder_statements(ledger: Ledger, as_of: str, rules: Rules, routing: Routi
                         with_rows: bool = False) -> DataFrame:
     """Statements with recipients' address lists and the trial flag."""
     days = overdue_days_report(ledger, as_of, rules)
-    frame = statements_frame(days, with_rows, materialize=ledger.is_large())
+    frame = statements_frame(days, with_rows, materialize=with_rows)
     book = ct.address_book(ct.contact_roles(ledger.contacts, rules))
     return st.flag_trial(st.attach_addresses(frame, book), routing)
 
@@ -88,26 +81,15 @@ def label_key(run_label: str) -> str:
 def ledger_key(ledger: Ledger) -> str:
     """Short stable name of the ledger a run reads, so runs of several ledgers
     sharing one work folder stay apart."""
-    return hashlib.sha1((ledger.root or "frames").encode()).hexdigest()[:12]
-
-
-@lru_cache(maxsize=1)
-def build_id() -> str:
-    """Fingerprint of this library's code, templates and SQL."""
-    h = hashlib.sha1()
-    pkg = Path(__file__).resolve().parent.parent
-    for f in sorted(pkg.rglob("*")):
-        if f.suffix in (".py", ".sql", ".html"):
-            h.update(f.relative_to(pkg).as_posix().encode())
-            h.update(f.read_bytes())
-    return h.hexdigest()[:12]
+    if not ledger.name:
+        raise ValueError("a ledger that is not read from a folder as it is needs a name to keep run state")
+    return hashlib.sha1(ledger.name.encode()).hexdigest()[:12]
 
 
-def run_key(ledger: Ledger, settings: Settings, run_label: str) -> str:
-    """Folder of one run's state. A restart resumes only a run of the same
-    ledger, label, settings and code, so an upgrade never mixes outputs."""
-    conf = hashlib.sha1(repr(settings).encode()).hexdigest()[:8]
-    return f"{ledger_key(ledger)}/{label_key(run_label)}/{conf}-{build_id()}"
+def committed(spark: SparkSession, base: str, name: str, df: DataFrame) -> DataFrame:
+    """The rows written under ``name`` by the first run that finished them; ``df`` if none did."""
+    path = tables.committed_slices(spark, base).get(name) or tables.write_slice(spark, df, base, name)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @dataclass
@@ -132,99 +114,57 @@ def outbox_rows(routed: DataFrame, run_label: str, routing: Routing) -> DataFram
     )
 
 
-def slice_of(n: int) -> F.Column:
-    return F.pmod(F.xxhash64("customer_name", "company_no"), F.lit(n)).cast("int")
-
-
-def write_outbox(spark: SparkSession, messages: DataFrame, base: str, slices: int,
-                 max_slices: int | None = None) -> None:
-    """Writes the messages slice by slice, skipping slices already committed.
-
-    ``max_slices`` bounds how many slices this call writes (delivery in waves);
-    the rest are written by a later call with the same run label.
-    """
-    done = tables.committed_slices(spark, base)
-    written = 0
-    for k in range(slices):
-        sid = f"slice-{k:04d}"
-        if sid in done:
-            continue
-        if max_slices is not None and written >= max_slices:
-            break
-        tables.write_slice(spark, messages.where(slice_of(slices) == k), base, sid)
-        written += 1
-
-
-def read_outbox(spark: SparkSession, base: str, schema) -> DataFrame:
-    paths = list(tables.committed_slices(spark, base).values())
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def reminder_run(spark: SparkSession, ledger: Ledger, settings: Settings, mode: str,
-                 run_label: str, root: str | None = None, slices: int | None = None,
-                 max_slices: int | None = None, year: int | None = None) -> RunOutputs:
+                 run_label: str, root: str | None = None, year: int | None = None) -> RunOutputs:
     """Runs one reminder run and writes its outputs under the shared folder.
 
     Modes: dry-run (archive bodies, no messages), test (every message to the test
     address), trial-safe (trial targets, safe addresses only), trial (trial
-    targets, real contacts), prod (everyone, real contacts).
-
-    The outbox is written in ``slices`` committed parts; by default one per
-    ``STATEMENTS_PER_SLICE`` statements of the run, counted on the run's stored
-    statements so a restart uses the same slicing.
+    targets, real contacts), prod (everyone, real contacts). A trial without
+    targets, or without a safe address where it needs one, is refused before
+    anything is written.
     """
     if mode not in ("dry-run", "test", "trial-safe", "trial", "prod"):
         raise ValueError(f"unknown run mode {mode!r}")
-    r = settings.routing
-    as_of = settings.as_of
-    run_day = datetime.fromisoformat(as_of).date().isoformat()
-    logged_at = f"{run_day} {settings.run_time}"
-    year = year or datetime.fromisoformat(as_of).year
-    key = run_key(ledger, settings, run_label)
-    base = tables.table_dir(spark, "runs", root) + f"/{key}"
-
-    full = reminder_statements(ledger, as_of, settings.rules, r, with_rows=True)
-    full = st.resolve_sender(full, r)
+    r, as_of = settings.routing, settings.as_of
+    trial = mode in ("trial", "trial-safe")
+    if trial and not r.trial_targets:
+        raise ValueError(f"a {mode} run needs trial targets")
     if mode == "trial-safe" and not r.safe_to:
-        full = full.where(F.lit(False))
-
-    # The statements of the run are materialised once; every sink reads them.
-    # A restart with the same label reuses the first committed copy, so its
-    # messages are exactly those of the interrupted attempt.
-    stmt_base = f"{base}/statements"
-    done = tables.committed_slices(spark, stmt_base)
-    stmt_path = done.get("all") or tables.write_slice(spark, full, stmt_base, "all")
-    stmts = spark.read.schema(full.schema).parquet(stmt_path)
-    if slices is None:
-        slices = max(1, min(MAX_SLICES, math.ceil(stmts.count() / STATEMENTS_PER_SLICE)))
-
-    routed = st.route(stmts, mode, r)
-    routed = rd.statement_file_name(routed, settings.run_time)
+        raise ValueError("a trial-safe run needs a safe address")
+    logged_at = f"{datetime.fromisoformat(as_of).date().isoformat()} {settings.run_time}"
+    year = year or datetime.fromisoformat(as_of).year
+    base = tables.table_dir(spark, "runs", root) + f"/{ledger_key(ledger)}/{label_key(run_label)}"
+    asked = repr((mode, settings, year))
+    held = committed(spark, base, "settings", spark.createDataFrame([(asked,)], "settings string")).first()[0]
+    if held != asked:
+        raise ValueError(f"{run_label!r} was run with other settings; give this run a label of its own")
+
+    full = st.resolve_sender(reminder_statements(ledger, as_of, settings.rules, r, with_rows=True), r)
+    if trial:
+        full = full.where("trial")
+    stmts = committed(spark, base, "statements", full)
+    routed = rd.statement_file_name(st.route(stmts, mode, r), settings.run_time)
     routed = rd.render_statements(routed, year)
-    log = runs.run_log(routed, mode, run_label, logged_at)
 
     outbox = archive = None
     if mode != "dry-run":
-        messages = outbox_rows(routed, run_label, r)
-        write_outbox(spark, messages, f"{base}/outbox", slices, max_slices)
-        outbox = read_outbox(spark, f"{base}/outbox", messages.schema)
-        if max_slices is not None and len(tables.committed_slices(spark, f"{base}/outbox")) < slices:
-            return RunOutputs(stmts, log, outbox, None)
+        outbox = committed(spark, base, "outbox", outbox_rows(routed, run_label, r))
     else:
         arch = routed.where(~F.col("skipped")).select(
             F.lit(run_label).alias("run_label"), "customer_name", "company_no", "file_name", "html")
         archive_path = tables.table_dir(spark, f"statement_archive/{ledger_key(ledger)}", root)
-        tables.publish_partition(spark, arch, archive_path, "run_label")
+        tables.publish_partition(spark, arch, archive_path, "run_label", run_label)
         archive = spark.read.schema(arch.schema).parquet(archive_path).where(
             F.col("run_label") == run_label).select(*arch.columns)
 
-    log_table = tables.write_version(spark, log, run_log_table(ledger, run_label), root)
-    written_log = spark.read.schema(log.schema).parquet(log_table)
-    csv_table = f"run_log_csv/{ledger_key(ledger)}/{label_key(run_label)}"
-    runs.write_log_csv(written_log, tables.table_dir(spark, csv_table, root)
-                       + f"/{tables.new_version()}")
+    log = runs.run_log(routed, mode, run_label, logged_at)
+    table = run_log_table(ledger, run_label)
+    log_path = tables.latest_version(spark, table, root) or tables.write_version(spark, log, table, root)
+    written_log = spark.read.schema(log.schema).parquet(log_path)
+    if latest_log_csv(spark, ledger, run_label, root) is None:
+        csv_table = f"run_log_csv/{ledger_key(ledger)}/{label_key(run_label)}"
+        runs.write_log_csv(written_log, tables.table_dir(spark, csv_table, root) + f"/{tables.new_version()}")
     return RunOutputs(stmts, written_log, outbox, archive)
 
 

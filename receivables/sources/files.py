@@ -43,7 +43,7 @@ OVERDUE_TYPES = {
 NULL_TEXT = "\\N"
 CSV_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
-    "nullValue": NULL_TEXT, "emptyValue": '""', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "nullValue": NULL_TEXT, "emptyValue": '""', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 

@@ -17,10 +17,6 @@ from receivables.sources.schemas import SCHEMAS
 
 LEDGER_TABLES = tuple(SCHEMAS)
 
-# Ledger size (bytes of ar_invoices files) from which shared intermediates are
-# written once instead of evaluated twice.
-MATERIALIZE_BYTES = 1 << 30
-
 
 class SchemaMismatch(ValueError):
     """A ledger file does not carry the declared columns and types."""
@@ -65,10 +61,11 @@ class Ledger:
     root: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
     validate: bool = True
+    name: str | None = None  # tells ledgers apart where runs keep state
 
     @classmethod
     def of(cls, spark: SparkSession, root: str, validate: bool = True) -> "Ledger":
-        return cls(spark=spark, root=root, validate=validate)
+        return cls(spark=spark, root=root, validate=validate, name=root)
 
     def table(self, name: str) -> DataFrame:
         if name not in self.frames:
@@ -77,24 +74,10 @@ class Ledger:
             self.frames[name] = read_table(self.spark, self.root, name, self.validate)
         return self.frames[name]
 
-    def size_bytes(self, name: str) -> int:
-        """Stored size of a table's files (0 for frames built elsewhere)."""
-        if self.spark is None or self.root is None:
-            return 0
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/{name}.parquet")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(p).getLength())
-
-    def is_large(self) -> bool:
-        """Whether intermediates used twice are worth writing once: the ledger
-        lines exceed ``MATERIALIZE_BYTES``. Below that, evaluating a shared
-        step twice costs less than writing and reading it."""
-        return self.size_bytes("ar_invoices") >= MATERIALIZE_BYTES
-
-    def replace(self, **frames: DataFrame) -> "Ledger":
-        """A ledger with some tables swapped (for example pre-filtered invoices)."""
-        return Ledger(self.spark, self.root, {**self.frames, **frames}, self.validate)
+    def replace(self, name: str | None = None, **frames: DataFrame) -> "Ledger":
+        """A ledger with some tables swapped (for example pre-filtered invoices).
+        It is another ledger: runs that keep state need its own ``name``."""
+        return Ledger(self.spark, self.root, {**self.frames, **frames}, self.validate, name)
 
     invoices = property(lambda self: self.table("ar_invoices"))
     payments = property(lambda self: self.table("ar_payments"))

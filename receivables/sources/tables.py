@@ -49,7 +49,8 @@ def table_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 def new_version() -> str:
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_version(spark: SparkSession, name: str, root: str | None = None) -> str | None:
@@ -89,12 +90,14 @@ def write_report(spark: SparkSession, df: DataFrame, name: str,
     return spark.read.schema(df.schema).parquet(path)
 
 
-def publish_partition(spark: SparkSession, df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` into the table at ``path`` partitioned by ``column``, replacing
-    only the partitions present in ``df`` (dynamic partition overwrite, committed
-    by one Spark job). Rewriting the same rows leaves the same table."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+def publish_partition(spark: SparkSession, df: DataFrame, path: str, column: str, value: str) -> None:
+    """Write ``df`` as the partition ``column = value`` of the table at ``path``.
+
+    The partition is replaced as a whole, also by a report without rows; all
+    others stay. Rewriting the same rows leaves the same table."""
+    escaped = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
+    (df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(f"{path}/{column}={escaped}"))
 
 
 def committed_slices(spark: SparkSession, base: str) -> dict[str, str]:

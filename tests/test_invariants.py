@@ -70,6 +70,13 @@ def test_numbering_within_groups_matches_a_plain_row_number(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_numbering_is_gapless_with_more_columns_and_rows(spark):
+    df = spark.range(1_200_000).select((F.col("id") % 3 == 0).alias("g"), F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("carried"))
+    got = number_within_groups(df, ("g",), ("k",)).groupBy("g").agg(
+        F.count("*").alias("n"), F.count_distinct("position").alias("distinct"), F.max("position").alias("highest"))
+    assert all(r.n == r.distinct == r.highest for r in got.collect())
+
+
 def test_credit_history_agrees_with_the_closed_form(spark, sf):
     # A credit left with a sub-cent residue (say -0.0033) is still open by its
     # history and shows 0.00 once rounded; the closed form rounds to 0.00 too.

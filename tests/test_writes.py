@@ -1,7 +1,9 @@
 """Writes: committed versions, partition replacement, resumable runs and the stream."""
 
 import math
+import os
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,19 +74,44 @@ def test_aging_history_replaces_only_its_instant(spark, small, root):
     assert kept.count() == aging_detail(led, earlier, s.rules).count()
 
 
-def test_interrupted_run_resumes_without_loss_or_repeats(spark, small, root):
+def test_interrupted_run_resumes_without_loss_or_repeats(spark, small, root, monkeypatch):
     s = jobs.SETTINGS
     led = Ledger.of(spark, small)
     label = "2024-06-30 (prod 1)"
-    part = rem.reminder_run(spark, led, s, "prod", label, root=root, slices=8, max_slices=2)
-    assert part.outbox.count() < rem.reminder_run(spark, led, s, "prod", "other", root=root).outbox.count()
-    full = rem.reminder_run(spark, led, s, "prod", label, root=root, slices=8).outbox
-    again = rem.reminder_run(spark, led, s, "prod", label, root=root, slices=8).outbox
+    with monkeypatch.context() as m:
+        m.setattr(rem, "outbox_rows", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            rem.reminder_run(spark, led, s, "prod", label, root=root)
+    first = rem.reminder_run(spark, led, s, "prod", label, root=root)
     keys = ["run_label", "customer_name", "company_no"]
-    assert full.count() == full.select(*keys).distinct().count()
-    assert spark_rows(full.drop("body")) == spark_rows(again.drop("body"))
-    ref = rem.reminder_run(spark, led, s, "prod", "uninterrupted", root=root).outbox
-    assert full.count() == ref.count()
+    assert 0 < first.outbox.count() == first.outbox.select(*keys).distinct().count()
+    # Receipts made up for the test; a restart keeps what they say.
+    receipts = first.log.where("status = 'PENDING'").select(*keys, F.lit(True).alias("delivered"), F.current_timestamp().cast("timestamp_ntz").alias("received_at"))
+    merged = spark_rows(rem.apply_receipts(spark, led, label, receipts, root))
+    again = rem.reminder_run(spark, led, s, "prod", label, root=root)
+    assert spark_rows(again.log) == merged and spark_rows(again.outbox) == spark_rows(first.outbox)
+    with pytest.raises(ValueError, match="other settings"):
+        rem.reminder_run(spark, led, replace(s, run_time="10:00:00"), "prod", label, root=root)
+    part = led.replace(ar_invoices=led.invoices.where("companyno = 1"))
+    with pytest.raises(ValueError, match="name"):
+        rem.reminder_run(spark, part, s, "prod", label, root=root)
+
+
+def test_trials_without_addresses_write_nothing(spark, small, root):
+    s = jobs.SETTINGS
+    for routing in (replace(s.routing, safe_to=()), replace(s.routing, trial_targets=())):
+        with pytest.raises(ValueError):
+            rem.reminder_run(spark, Ledger.of(spark, small), replace(s, routing=routing), "trial-safe", "x", root=f"{root}/none")
+    assert not os.path.exists(f"{root}/none")
+
+
+def test_an_empty_report_replaces_its_partition(spark, root):
+    df = spark.createDataFrame([("a b:1", 1)], "k string, v int")
+    for rows in (df, df.limit(0)):
+        tables.publish_partition(spark, df.select(F.lit("c").alias("k"), "v"), f"{root}/part", "k", "c")
+        tables.publish_partition(spark, rows, f"{root}/part", "k", "a b:1")
+        assert spark.read.schema(df.schema).parquet(f"{root}/part").where("k = 'a b:1'").count() == rows.count()
+    assert spark.read.parquet(f"{root}/part").count() == 1
 
 
 def test_stream_survives_restarts_and_counts_repeats(spark, small, root):
@@ -130,10 +157,10 @@ def test_rendered_bodies_carry_name_count_total_and_contact(spark, data_dir):
 def test_compact_statement_totals_and_rows(spark, data_dir):
     d = f"{data_dir}/sf0.01"
     c = jobs.compact_statement(spark, d)
-    assert c.where(F.col("subject").startswith("Statement of Accounts - ")).count() == c.count()
+    assert c.where(F.col("subject").startswith("Overdue balance of ")).count() == c.count()
     total = c.agg(F.sum("total_balance")).first()[0]
     assert total == jobs.overdue_report(spark, d).agg(F.sum("coa")).first()[0]
-    assert c.where(F.size(F.split("html", "<tr><td>")) - 1 != F.col("invoice_count")).count() == 0
+    assert c.where(F.size(F.split("html", "<tr><td class='invoice_date'>")) - 1 != F.col("invoice_count")).count() == 0
 
 
 def test_outbox_messages_follow_the_production_log(spark, data_dir):
@@ -150,14 +177,3 @@ def test_outbox_messages_follow_the_production_log(spark, data_dir):
     assert out.where(~F.col("from_header").rlike("^Accounts Receivable <[^<>]+>$")).count() == 0
     assert out.where(F.col("subject") != F.concat(
         F.lit("[REMINDER] Outstanding Invoices - "), F.col("customer_name"))).count() == 0
-
-
-def test_materialized_intermediates_give_the_same_results(spark, data_dir, monkeypatch):
-    from receivables.sources import ledger as ledger_module
-    d = f"{data_dir}/sf0.01"
-    names = ("overdue_report", "aging_report", "reminder_statements", "aging_month_end_series")
-    plain = {n: spark_rows(getattr(jobs, n)(spark, d)) for n in names}
-    monkeypatch.setattr(ledger_module, "MATERIALIZE_BYTES", 0)
-    assert Ledger.of(spark, d).is_large()
-    for n in names:
-        assert spark_rows(getattr(jobs, n)(spark, d)) == plain[n], n
