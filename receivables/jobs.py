@@ -29,7 +29,7 @@ from receivables.plans import overdue_sql as plan_sql
 from receivables.plans import reminders as plan_rem
 from receivables.sources.ledger import Ledger
 from receivables.sources.snapshot import load_snapshot
-from receivables.sources.tables import table_dir, write_report
+from receivables.sources.tables import materialize, table_dir, write_report
 
 SETTINGS = Settings(
     as_of="2024-06-30 12:00:00",
@@ -417,6 +417,28 @@ def statement_invoice_rows(spark, ledger_dir, settings=None) -> DataFrame:
                            *[v.alias(k) for k, v in d.items()])
 
 
+def statement_pages(spark, ledger_dir, settings=None) -> DataFrame:
+    """Statement bodies in stored pages of 50 invoices, so that no row grows with its customer."""
+    s, size = _s(settings), 50
+    days = materialize(_days(spark, ledger_dir, s), "statement_rows")
+    totals = st.resolve_sender(st.statement_totals(days).withColumn("from_emails", F.array().cast("array<string>")), s.routing).select(
+        *[F.col(c).alias(f"_{c}") for c in st.GROUP], F.col("invoice_count").alias("statement_count"), "total_amount", "contact_email")
+    pages = st.statement_pages(days, size).withColumn("page", (F.col("page") + 1).cast("int"))
+    joined = pages.join(totals, [pages[c].eqNullSafe(totals[f"_{c}"]) for c in st.GROUP])
+    return write_report(spark, joined.select(
+        *st.GROUP, "page", F.ceil(F.col("statement_count") / size).cast("int").alias("pages"),
+        F.get("items", F.lit(0))["position"].alias("first_position"), F.element_at("items", -1)["position"].alias("last_position"),
+        F.size("items").alias("invoice_count"), rd.page_html().alias("html")), "statement_pages")
+
+
+def next_run_label(spark, ledger_dir, settings=None) -> DataFrame:
+    """The next free label of each run mode, for the reporting day and the week before it."""
+    day = F.lit(_s(settings).as_of[:10]).cast("date")
+    modes = F.explode(F.array(*[F.lit(m) for m in (*RUN_MODES, "")]))
+    wanted = spark.range(2).select((day - (F.col("id") * 7).cast("int")).alias("run_date"), modes.alias("mode"))
+    return runs.next_run_labels(spark.read.parquet(f"{ledger_dir}/reminder_log.parquet"), wanted)
+
+
 def rendered_statements(spark, ledger_dir, settings=None) -> DataFrame:
     """Full HTML body of every statement."""
     s = _s(settings)

@@ -60,6 +60,16 @@ def compact_row_html(item) -> F.Column:
         "open_balance": F.coalesce(format_amount(item["coa"]), F.lit("0.00")), "due_date": format_us_date(item["due_date"])})
 
 
+def page_html() -> F.Column:
+    """The body of one page of a statement; the first page also shows the statement's totals."""
+    summary = F.when(F.col("page") == 1, F.concat(
+        F.lit("<p>"), F.col("statement_count").cast("string"), F.lit(" overdue invoices, in total "),
+        format_amount(F.col("total_amount")), F.lit("</p>"))).otherwise("")
+    return F.concat(F.lit("<h1>Statement of "), F.coalesce(escape_html(F.col("customer_name")), F.lit("")), F.lit("</h1>"), summary,
+                    F.lit("<table>"), F.array_join(F.transform("items", row_html), ""),
+                    F.lit("</table><p>Questions: "), escape_html(F.col("contact_email")), F.lit("</p>"))
+
+
 def fill_template(template: str, values: dict[str, F.Column]) -> F.Column:
     """Concatenates the template's literal pieces with the named columns.
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_rows import AS_OF, cheque, d, header, invoice, ledger, payment, ts
+from receivables import jobs
 from receivables.config import Rules
 from receivables.functions import bucket_columns, customer_key, status_label
 from receivables.operators import contacts as ct
@@ -292,10 +293,21 @@ def test_statement_file_name(spark):
 
 
 def test_next_run_label_takes_the_smallest_unused_number(spark):
-    labels = spark.createDataFrame([("2024-06-30 (prod 1)",), ("2024-06-30 (prod 3)",),
-                                    ("2024-06-30 (test 2)",)], "run_label string")
-    assert runs.next_run_label(labels, "2024-06-30", "prod").first()[0] == "2024-06-30 (prod 2)"
-    assert runs.next_run_label(labels, "2024-06-30", " ").first()[0] == "2024-06-30 (run 1)"
+    used = ["2024-06-30 (prod 1)", "2024-06-30 (prod 3)", "2024-06-30 (prod 03)", "2024-06-30 (trial-safe 1)", "2024-06-23 (prod 2)", "x", None]
+    used += [f"2024-06-30 (test {n})" for n in range(1, 11)] * 2
+    labels = spark.createDataFrame([(x,) for x in used], "run_label string")
+    wanted = spark.createDataFrame([("2024-06-30", m) for m in ("prod", " ", "trial", "test\t")], "run_date string, mode string")
+    assert {r.run_label for r in runs.next_run_labels(labels, wanted).collect()} == {
+        "2024-06-30 (prod 2)", "2024-06-30 (run 1)", "2024-06-30 (trial 1)", "2024-06-30 (test 11)"}
+
+
+def test_statement_pages_hold_every_invoice_once(spark, data_dir):
+    d = f"{data_dir}/sf0.01"
+    pages, lines = jobs.statement_pages(spark, d), jobs.statement_invoice_rows(spark, d)
+    assert pages.agg(F.sum("invoice_count")).first()[0] == lines.count()
+    assert pages.where("invoice_count > 50 OR last_position - first_position + 1 <> invoice_count OR first_position <> 50 * (page - 1) + 1").count() == 0
+    assert pages.where(F.col("html").isNull() | (F.size(F.split("html", "<tr>")) - 1 != F.col("invoice_count"))).count() == 0
+    assert pages.where("page = pages").count() == lines.select("customer_name", "company_no").distinct().count()
 
 
 def test_missing_table_raises(spark, tmp_path):
