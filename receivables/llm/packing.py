@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receivables.llm.storage import stored
-from receivables.llm.tokens import WordEncoder, ids_crc32
+from receivables.llm.tokens import ids_crc32, word_encoder
 from receivables.llm.words import slices
 
 CAPACITY = 4096
@@ -140,7 +140,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     Repeated rows each give their own pieces. Other columns are ignored.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, offsets = encoder.encode(part.column("text"))

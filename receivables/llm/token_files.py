@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from receivables.llm import repair
-from receivables.llm.tokens import END_ID, WordEncoder, ids_crc32
+from receivables.llm.tokens import END_ID, ids_crc32, word_encoder
 from receivables.llm.words import slices
 
 BLOCK_SCHEMA = ("shard int, block int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, first_rule long, "
@@ -28,7 +28,7 @@ DOCUMENT_SCHEMA = "shard int, block int, doc_id long, start_in_block long, n_tok
 
 def _write_blocks(tokenizer: str):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, block = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, block = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, offsets = encoder.encode(part.column("text"))

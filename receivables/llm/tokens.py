@@ -11,21 +11,23 @@ from __future__ import annotations
 
 import os
 import zlib
-from unicodedata import is_normalized
+from collections.abc import Iterable
+from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from receivables.llm.words import BLANK_SEPARATED, split_words
 
-_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_HIDDEN = [b for b in range(256) if b not in _VISIBLE]
-#: Byte-level BPE writes each byte as a visible character: itself, or the next free one from 256 on.
-BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(_HIDDEN)}
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+MARKS = ".,;:!?"
+#: Words that need no normalising: small Latin letters, with one mark after them at most.
+PLAIN = f"^[a-zß-öø-ÿ]+[{MARKS}]?$"
+_TEXT_WORDS = 200  # words that are joined to one text for the library
 
 
 def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -33,67 +35,78 @@ def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _flat(lists: Iterable[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.uint32)
+
+
 class WordEncoder:
     """Encodes columns of texts; every text ends with END_ID, a null one is empty."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark deals out the cores
         self._tokenizer = Tokenizer.from_file(path)
-        self._model = self._tokenizer.model
-        self._marks = {m: self._whole([m])[0] for m in ".,;:!?"}
+        self._plain = Tokenizer(self._tokenizer.model)
+        self._plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends, self._is_mark = np.zeros((2, max(vocabulary.values()) + 1), bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._is_mark[[vocabulary[m + "</w>"] for m in MARKS]] = True
         self._clear()
 
     def _clear(self) -> None:
         self._rows: dict[str, int] = {}
-        self._ids = [np.array([END_ID], np.uint32)]
-        self._lengths = [np.array([1], np.int64)]
+        self._ids = np.array([END_ID], np.uint32)
+        self._lengths = np.array([1], np.int64)
         self._count = 1  # row 0 is the end of a text
 
-    def _whole(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word. Lower-case letters, with one mark after them at most,
-        need no normalising or splitting and go straight to the BPE model."""
-        out, others = [], []
-        for k, word in enumerate(words):
-            stem, mark = (word[:-1], self._marks[word[-1]]) if word[-1] in self._marks else (word, [])
-            if stem.isalpha() and stem == stem.lower() and is_normalized("NFC", stem):
-                if not stem.isascii():
-                    stem = stem.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-                out.append([t.id for t in self._model.tokenize(stem)] + mark)
-            else:
-                out.append([])
-                others.append(k)
-        for k, ids in zip(others, self._whole([words[k] for k in others])):
-            out[k] = ids
-        return out
-
-    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows of the words in the table of known words; its lengths and ids."""
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of PLAIN words and how many each has. They are encoded many at a time;
+        a word is over where a token ends one and no mark follows."""
+        texts = [" ".join(words[k:k + _TEXT_WORDS]) for k in range(0, len(words), _TEXT_WORDS)]
+        for mark in MARKS:
+            texts = [t.replace(mark, " " + mark) for t in texts]
+        ids = _flat(e.ids for e in self._plain.encode_batch_fast(texts, add_special_tokens=False))
+        over = self._ends[ids]
+        over[:-1] &= ~self._is_mark[ids[1:]]
+        return ids, np.diff(np.flatnonzero(over), prepend=-1)
+
+    def _add(self, words: list[str]) -> None:
+        """Puts new words into the table."""
+        plain = pc.match_substring_regex(pa.array(words, pa.string()), PLAIN).to_numpy(zero_copy_only=False)
+        simple, others = list(compress(words, plain)), [w for w, p in zip(words, plain) if not p]
+        ids, lengths = self._encode_plain(simple)
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        self._rows.update(zip(chain(simple, others), range(self._count, self._count + len(words))))
+        self._count += len(words)
+        self._ids = np.concatenate((self._ids, ids, _flat(found)))
+        self._lengths = np.concatenate((self._lengths, lengths, np.fromiter(map(len, found), np.int64, len(found))))
+
+    def _look_up(self, words: np.ndarray) -> np.ndarray:
+        """Rows of the words in the table of known words."""
         if self._count > CACHED_WORDS:
             self._clear()
         new = [w for w in words if w not in self._rows]
         if new:
-            found = self._encode_words(new)
-            self._rows.update(zip(new, range(self._count, self._count + len(new))))
-            self._count += len(new)
-            self._lengths = [np.concatenate((*self._lengths, np.fromiter(map(len, found), np.int64, len(new))))]
-            self._ids = [np.concatenate((*self._ids, np.fromiter((i for x in found for i in x), np.uint32)))]
-        return np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words)), self._lengths[0], self._ids[0]
+            self._add(new)
+        return np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of the texts in them."""
         special = pc.any(pc.match_substring(texts, "<|")).as_py()  # special tokens keep their case
         words = split_words(texts, table=None if special else BLANK_SEPARATED)
-        rows, lengths, ids = self._look_up(words.vocabulary.to_pylist())
-        rows = np.insert(rows[words.codes] if len(rows) else words.codes.astype(np.int64), words.offsets[1:], 0)
-        each = lengths[rows]
-        ends = np.cumsum(each)
-        starts = (np.cumsum(lengths) - lengths)[rows]
-        out = ids[np.repeat(starts - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)]
+        known = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False))
+        rows = np.insert(known[words.codes], words.offsets[1:], 0)
+        table = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(self._lengths)), self._ids)
+        found = table.take(pa.array(rows))
         last = words.offsets[1:] + np.arange(len(texts))
-        return out, np.concatenate(([0], ends[last]))
+        return found.values.to_numpy(), np.append(0, found.offsets.to_numpy()[last + 1])
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a Python worker: later tasks find the words of earlier ones."""
+    return WordEncoder(path)
 
 
 def ids_crc32(ids: np.ndarray) -> int:

@@ -61,10 +61,10 @@ def split_words(texts: pa.Array, table: bytes | None = BLANK_SEPARATED) -> Words
     the table; a null text has none."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if table is not None:
-        texts = pa.concat_arrays([texts]) if texts.offset else texts
         _, offsets, data = texts.buffers()
-        mapped = pa.py_buffer((data.to_pybytes() if data else b"").translate(table))
-        texts = pa.Array.from_buffers(pa.large_string(), len(texts), [None, offsets, mapped])
+        ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+        own = data.slice(ends[0], ends[-1] - ends[0]).to_pybytes() if data else b""  # a slice shares its batch's buffer
+        texts = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(ends - ends[0]), pa.py_buffer(own.translate(table))])
     parts = pc.ascii_split_whitespace(texts)
     flat = parts.flatten()
     offsets = parts.offsets.to_numpy().astype(np.int64)
