@@ -7,6 +7,7 @@ values builds its own ``Settings`` and calls the plans directly.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,7 @@ from receivables.operators import audits as au
 from receivables.operators import balances as bal
 from receivables.operators import contacts as ct
 from receivables.operators import credits as cr
+from receivables.operators import followup
 from receivables.operators import render as rd
 from receivables.operators import runs
 from receivables.operators import statements as st
@@ -623,3 +625,26 @@ def net_exposure_by_account(spark, ledger_dir, settings=None) -> DataFrame:
         F.coalesce(F.sum("_oa"), zero).cast("decimal(19,2)").alias("overdue_oa"),
         F.coalesce(F.sum("_cr"), zero).cast("decimal(19,2)").alias("unapplied"))
     return g.withColumn("net", (F.col("overdue_oa") + F.col("unapplied")).cast("decimal(19,2)"))
+
+
+# --- follow-up --------------------------------------------------------------
+
+def overdue_changes(spark, ledger_dir, settings=None) -> DataFrame:
+    """What changed in the overdue report since the run a week before the instant."""
+    s = _s(settings)
+    week_before = str(datetime.fromisoformat(s.as_of) - timedelta(days=7))
+    ledger = _ledger(spark, ledger_dir)
+    return followup.overdue_changes(*(plan_overdue.overdue_invoices(ledger, t, s.rules) for t in (week_before, s.as_of)))
+
+
+def reminder_escalation(spark, ledger_dir, settings=None) -> DataFrame:
+    """How often each customer with an overdue statement has already been reminded, and since when."""
+    s = _s(settings)
+    log = spark.read.parquet(f"{ledger_dir}/reminder_log.parquet")
+    return followup.reminder_escalation(_statements(spark, ledger_dir, s), log, s.as_of)
+
+
+def payment_delay_by_account(spark, ledger_dir, settings=None) -> DataFrame:
+    """How late each account usually pays its invoices."""
+    s, ledger = _s(settings), _ledger(spark, ledger_dir)
+    return followup.payment_delay_by_account(ledger.invoices, ledger.payments, s.as_of, s.rules.void_status)

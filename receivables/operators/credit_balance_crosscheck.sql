@@ -1,8 +1,7 @@
 -- uses: credit_changes, credit_balance_as_of
 SELECT k.acctno, k.doc_no, k.line, k.user_doc, k.doc_date, k.closed_form, b.open_balance AS history,
-  coalesce((k.closed_form IS NULL AND b.open_balance IS NULL)
-           OR (k.closed_form < 0 AND k.closed_form = b.open_balance)
-           OR (k.closed_form >= 0 AND b.open_balance IS NULL), false) AS agree,
+  coalesce(k.closed_form = b.open_balance
+           OR (b.open_balance IS NULL AND (k.closed_form IS NULL OR k.closed_form >= 0)), false) AS agree,
   k.total_sets
 FROM (
   SELECT acctno, doc_no, line, user_doc, doc_date,
