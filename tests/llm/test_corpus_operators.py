@@ -296,6 +296,19 @@ def test_every_speaker_is_the_assistant_once(frame):
     assert [view.text[a:b] for a, b in view.spans] == ["hi 😀<|im_end|>"]
 
 
+def test_many_rows_of_one_turn_come_in_pieces(frame):
+    # Turns made up for the test: without a conv_id, many with one number, and many equal ones.
+    rows = [(None, k % 3, "ann", f"line {k}") for k in range(40)] + [(None, 1, "bob", "again")] * 30 + [(7, 0, "bob", "x"), (7, 9, "ann", "y")]
+    found = speaker_views(frame(rows, "conv_id long, turn long, role string, text string"), part_turns=8).collect()
+    assert max(r.n_turns for r in found) == 8
+    for speaker in ("ann", "bob"):
+        views = sorted((r.part, r.piece, r.text) for r in found if r.conv_id is None and r.speaker == speaker)
+        assert [v[:2] for v in views] == [(0, k) for k in range(9)]
+        said = re.findall(r"\n(.+)<\|im_end", "".join(v[2] for v in views))
+        assert said == [t for _, _, _, t in sorted(rows[:70], key=lambda r: r[1:])]
+    assert sorted((r.speaker, r.part, r.piece, r.n_turns) for r in found if r.conv_id) == [("ann", 0, 0, 1), ("ann", 1, 0, 1), ("bob", 0, 0, 1), ("bob", 1, 0, 1)]
+
+
 def test_slices_cover_every_row():
     batch = pa.RecordBatch.from_pydict({"text": pa.array(["a" * n for n in (5, 50, 1, 0, 9)] + [None])})
     assert sum((p.column("text").to_pylist() for p in slices(batch, "text", 10)), []) == batch.column("text").to_pylist()
