@@ -25,9 +25,11 @@ COORDINATES = 32
 MATCHES = 16  # two sets of similarity 0.8 agree on fewer coordinates once in 10,000 times
 BLOCK_CLASSES = 1000
 SHARED_CLASSES = 250
+BLOCK_BYTES = 16 << 20  # of text in a part
+SHARED_BYTES = 4 << 20
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = np.random.default_rng(8).integers(0, 1 << 32, COORDINATES, dtype=np.uint32)
-_SIGNATURES = "doc_id long, text_hash long, n_shingles long, set_key binary, signature array<int>"
+_SIGNATURES = "doc_id long, text_hash long, n_bytes long, n_shingles long, set_key binary, signature array<int>"
 
 
 def _mixed(x: np.ndarray, factor: int) -> np.ndarray:
@@ -78,7 +80,8 @@ def _signatures(size: int):
                 held = np.concatenate(([0], np.cumsum(np.where(full, COORDINATES, 0)))).astype(np.int32)
                 keys = pa.Array.from_buffers(pa.binary(16), len(keys), [None, pa.py_buffer(keys.tobytes())]).cast(pa.binary())
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id"), "text_hash": part.column("text_hash"), "n_shingles": pa.array(n),
+                    "doc_id": part.column("doc_id"), "text_hash": part.column("text_hash"),
+                    "n_bytes": pa.compute.binary_length(part.column("text")).cast(pa.int64()), "n_shingles": pa.array(n),
                     "set_key": pa.compute.if_else(empty, pa.scalar(None, pa.binary()), keys),
                     "signature": pa.ListArray.from_arrays(pa.array(held), pa.array(coordinates.ravel().view(np.int32)))})
     return run
@@ -131,7 +134,9 @@ def _count(matches: int):
 
 def _confirm(size: int, matches: int, percent: int):
     def run(block: pa.Table) -> pa.Table:
-        sets, offsets = shingle_sets(split_words(block.column("text").combine_chunks()), size)
+        found = [shingle_sets(split_words(part.column("text")), size) for batch in block.to_batches() for part in slices(batch, "text")]
+        sets = np.concatenate([x for x, _ in found])
+        offsets = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(ends) for _, ends in found]))))
         return _links(block, confirmed_links(_signature_rows(block), sets, offsets, matches, percent))
     return run
 
@@ -144,7 +149,8 @@ def _clusters(links: DataFrame) -> DataFrame:
 
 
 def _meeting(classes: DataFrame, matches: int) -> DataFrame:
-    """The classes under each posting that is in their prefix; component is the posting."""
+    """The classes under each posting that is in their prefix; component is the posting.
+    Only signatures are compared here, so n_bytes, the size of the texts, is 0."""
     postings = classes.select("class", F.posexplode("signature").alias("coordinate", "value"))
     frequent = postings.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
     mine = Window.partitionBy("class")
@@ -152,15 +158,17 @@ def _meeting(classes: DataFrame, matches: int) -> DataFrame:
         postings.join(frequent, ["coordinate", "value"])
         .select("*", F.count("*").over(mine).alias("shared"), F.row_number().over(mine.orderBy("n", "coordinate")).alias("place"))
         .where(F.col("place") <= F.col("shared") - (matches - 1)).select("class", "coordinate", "value"), "postings")
-    return prefixes.select("class", F.xxhash64("coordinate", "value").alias("component"))
+    return prefixes.select("class", F.xxhash64("coordinate", "value").alias("component"), F.lit(0).cast("long").alias("n_bytes"))
 
 
 def _in_blocks(clusters: DataFrame) -> DataFrame:
     """Each class with the blocks it is compared in. Components of up to BLOCK_CLASSES
-    share blocks; a larger one is cut into parts, with a block for every two of them."""
-    sizes = stored(clusters.groupBy("component").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
-    parts = F.ceil(F.col("n") / BLOCK_CLASSES).cast("int")
-    shared = F.pmod(F.xxhash64("component"), F.lit(max(1, clusters.count() // SHARED_CLASSES)))
+    and BLOCK_BYTES of text share blocks; a larger one is cut into parts, with a block
+    for every two of them."""
+    sizes = stored(clusters.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("size")).where("n > 1"), "sizes")
+    parts = F.greatest(F.ceil(F.col("n") / BLOCK_CLASSES), F.least("n", F.ceil(F.col("size") / BLOCK_BYTES))).cast("int")
+    n, size = clusters.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
+    shared = F.pmod(F.xxhash64("component"), F.lit(max(1, n // SHARED_CLASSES, size // SHARED_BYTES)))
     return clusters.join(sizes, "component").select(
         "class", F.when(parts > 1, F.col("component")).alias("cluster"), F.when(parts == 1, shared).alias("bucket"),
         F.pmod(F.xxhash64("class"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
@@ -183,12 +191,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sets = stored(rows.mapInArrow(_signatures(shingle_words), _SIGNATURES), "signatures")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     classes = stored(sets.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min(place).alias("first"), F.first("signature").alias("signature")).withColumn("class", F.monotonically_increasing_id()), "classes")
+        F.min(place).alias("first"), F.min_by("n_bytes", place).alias("n_bytes"), F.first("signature").alias("signature")).withColumn("class", F.monotonically_increasing_id()), "classes")
 
     block, links = ["cluster", "bucket", "low", "high"], "a long, b long"
     signatures = classes.select("class", "signature")
     alike = _clusters(_in_blocks(_meeting(classes, matches)).join(signatures, "class").groupBy(block).applyInArrow(_count(matches), links))
-    wanted = classes.join(alike, "class").select("class", "signature", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+    alike = alike.join(classes.select("class", "n_bytes"), "class")
+    wanted = classes.drop("n_bytes").join(alike, "class").select("class", "signature", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
     texts = (rows.join(wanted, rows.doc_id.eqNullSafe(wanted.first_id) & (rows.text_hash == wanted.first_hash))
              .select("class", "signature", "text").dropDuplicates(["class"]))
     linked = connected_components(_in_blocks(alike).join(texts, "class").groupBy(block).applyInArrow(_confirm(shingle_words, matches, percent), links))

@@ -78,8 +78,21 @@ def test_large_clusters_are_compared_in_blocks(frame, monkeypatch):
         words[rng.randrange(80)] = rng.choice(WORDS)
         rows.append((i, " ".join(words), 0, 0, 0))
     whole = near_duplicates.near_duplicates(frame(rows, DOCS), 2).select("doc_id", "component_id").collect()
-    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 7)
-    assert sorted(near_duplicates.near_duplicates(frame(rows, DOCS), 2).select("doc_id", "component_id").collect()) == sorted(whole)
+    for limit, value in (("BLOCK_CLASSES", 7), ("BLOCK_BYTES", 4000)):
+        with monkeypatch.context() as changed:
+            changed.setattr(near_duplicates, limit, value)
+            assert sorted(near_duplicates.near_duplicates(frame(rows, DOCS), 2).select("doc_id", "component_id").collect()) == sorted(whole)
+
+
+def test_clusters_of_long_texts_are_compared_in_small_blocks(frame):
+    size = 4 << 20
+    clusters = frame([(i, 0, size) for i in range(40)] + [(100 + i, 100 + i // 2, size) for i in range(40)], "class long, component long, n_bytes long")
+    blocks = {}
+    for r in near_duplicates._in_blocks(clusters).collect():
+        blocks.setdefault(r[1:], set()).add(r[0])
+    assert max(map(len, blocks.values())) * size <= 4 * near_duplicates.BLOCK_BYTES
+    met = {(a, b) for held in blocks.values() for a in held for b in held}
+    assert all((a, b) in met for a in range(40) for b in range(40)) and all((100 + i, 101 + i) in met for i in range(0, 40, 2))
 
 
 def test_components_of_a_long_path(frame):
