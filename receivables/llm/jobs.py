@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from receivables.llm.archives import read_index, read_records, write_archives
 from receivables.llm.chat import speaker_views
 from receivables.llm.decontamination import contamination
+from receivables.llm.divergence import source_divergence
+from receivables.llm.fill_middle import fill_in_middle, restored
 from receivables.llm.language import fit_languages, identify, piece_file
 from receivables.llm.near_duplicates import near_duplicates
 from receivables.llm.packing import packed_documents
@@ -89,3 +91,17 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def chats_by_speaker(spark: SparkSession, folder: str) -> DataFrame:
     """Renders every conversation from each participant's side."""
     return speaker_views(table(spark, folder, "conversations"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves the middles of half of the documents to their ends, and rebuilds every text from the output."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    output, form = F.col("output"), F.col("form")
+    return fill_in_middle(table(spark, folder, "documents")).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        digest(output).alias("output_sha256"), digest(restored(output, form)).alias("restored_sha256"))
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Compares the words of all sources of each language."""
+    return source_divergence(table(spark, folder, "documents"))

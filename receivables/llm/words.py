@@ -24,6 +24,8 @@ BLANK_SEPARATED = bytes(_LOWER.get(b, b) for b in range(256))
 #: Byte table that also turns every ASCII byte but digits and letters into a blank.
 ALPHANUMERIC = bytes(
     _LOWER.get(b, b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32) for b in range(256))
+#: Byte table that also turns every ASCII byte but letters into a blank.
+LETTERS = bytes(_LOWER.get(b, b if b >= 128 or 97 <= b <= 122 else 32) for b in range(256))
 
 
 class Words(NamedTuple):
