@@ -214,9 +214,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: one row of each component stays, and every
-    document without words; of rows that share doc_id and text one stays."""
-    kept = near_duplicates(docs, shingle_words, percent).where("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()
-    texts = docs.withColumn("kept_text", F.xxhash64(F.col("text").cast("string")))
-    return (texts.join(kept, texts.doc_id.cast("long").eqNullSafe(kept.kept_id) & (texts.kept_text == kept.kept_hash), "left_semi")
-            .dropDuplicates(["doc_id", "kept_text"]).select(*docs.columns))
+    document without words; of rows that share doc_id and text one stays, with its own
+    columns, whatever these are called."""
+    kept = near_duplicates(docs, shingle_words, percent).where("kept").select("doc_id", "text_hash").distinct()
+    own = "text_hash"  # a name that no column of docs has
+    while own in {c.lower() for c in docs.columns}:
+        own += "_"
+    texts = docs.withColumn(own, F.xxhash64(F.col("text").cast("string")))
+    same = texts["doc_id"].cast("long").eqNullSafe(kept["doc_id"]) & (texts[own] == kept["text_hash"])
+    return texts.join(kept, same, "left_semi").dropDuplicates(["doc_id", own]).select(*docs.columns)

@@ -13,7 +13,7 @@ import os
 import zlib
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ MARKS = ".,;:!?"
 #: Words that need no normalising: small Latin letters, with one mark after them at most.
 PLAIN = f"^[a-zß-öø-ÿ]+[{MARKS}]?$"
 _TEXT_WORDS = 200  # words that are joined to one text for the library
+_ENCODED_WORDS = 20_000  # words whose encodings are held at a time
+_FACTORS = np.random.default_rng(5).integers(1, 1 << 63, 1 << 10, dtype=np.uint64) | np.uint64(1)
 
 
 def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -39,8 +41,22 @@ def _flat(lists: Iterable[list[int]]) -> np.ndarray:
     return np.fromiter(chain.from_iterable(lists), np.uint32)
 
 
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """64-bit hashes of words that are not empty."""
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    start, size = offsets[:-1] - offsets[0], np.diff(offsets)
+    place = np.arange(len(data)) - np.repeat(start, size)
+    sums = np.add.reduceat((data + np.uint64(1)) * _FACTORS[place % len(_FACTORS)], start) + size.astype(np.uint64)
+    return sums ^ sums >> np.uint64(29)
+
+
 class WordEncoder:
-    """Encodes columns of texts; every text ends with END_ID, a null one is empty."""
+    """Encodes columns of texts; every text ends with END_ID, a null one is empty.
+
+    Known words lie in one Arrow array and are found by their hashes, so hundreds of
+    thousands of them take some 50 bytes each.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark deals out the cores
@@ -55,10 +71,10 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self._rows: dict[str, int] = {}
+        self._words = pa.array([""], pa.large_string())  # row 0 is the end of a text
+        self._hashes, self._order = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self._ids = np.array([END_ID], np.uint32)
-        self._lengths = np.array([1], np.int64)
-        self._count = 1  # row 0 is the end of a text
+        self._offsets = np.array([0, 1], np.int64)
 
     def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of PLAIN words and how many each has. They are encoded many at a time;
@@ -71,33 +87,49 @@ class WordEncoder:
         over[:-1] &= ~self._is_mark[ids[1:]]
         return ids, np.diff(np.flatnonzero(over), prepend=-1)
 
-    def _add(self, words: list[str]) -> None:
-        """Puts new words into the table."""
-        plain = pc.match_substring_regex(pa.array(words, pa.string()), PLAIN).to_numpy(zero_copy_only=False)
-        simple, others = list(compress(words, plain)), [w for w, p in zip(words, plain) if not p]
-        ids, lengths = self._encode_plain(simple)
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)]
-        self._rows.update(zip(chain(simple, others), range(self._count, self._count + len(words))))
-        self._count += len(words)
-        self._ids = np.concatenate((self._ids, ids, _flat(found)))
-        self._lengths = np.concatenate((self._lengths, lengths, np.fromiter(map(len, found), np.int64, len(found))))
-
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        """Rows of the words in the table of known words."""
-        if self._count > CACHED_WORDS:
+    def _add(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Puts new words into the table and returns their rows."""
+        plain = pc.match_substring_regex(words, PLAIN).to_numpy(zero_copy_only=False)
+        order = np.concatenate((np.flatnonzero(plain), np.flatnonzero(~plain)))
+        words, simple, ids, lengths = words.take(pa.array(order)), int(plain.sum()), [self._ids], []
+        for start in range(0, len(words), _ENCODED_WORDS):
+            part, known = words.slice(start, _ENCODED_WORDS).to_pylist(), min(max(simple - start, 0), _ENCODED_WORDS)
+            found, size = self._encode_plain(part[:known])
+            others = [e.ids for e in self._tokenizer.encode_batch_fast(part[known:], add_special_tokens=False)]
+            ids += [found, _flat(others)]
+            lengths += [size, np.fromiter(map(len, others), np.int64, len(others))]
+        rows = np.empty(len(words), np.int64)
+        rows[order] = np.arange(len(self._words), len(self._words) + len(words))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = np.concatenate(ids)
+        self._offsets = np.append(self._offsets, self._offsets[-1] + np.cumsum(np.concatenate(lengths)))
+        by_hash = np.argsort(hashes)
+        at = np.searchsorted(self._hashes, hashes[by_hash])
+        self._hashes = np.insert(self._hashes, at, hashes[by_hash])
+        self._order = np.insert(self._order, at, rows[by_hash])
+        return rows
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """Rows of the distinct words in the table of known words."""
+        if not len(words):
+            return np.zeros(0, np.int64)
+        if len(self._words) > CACHED_WORDS:
             self._clear()
-        new = [w for w in words if w not in self._rows]
-        if new:
-            self._add(new)
-        return np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))
+        hashes = _word_hashes(words)
+        at = np.searchsorted(self._hashes, hashes)
+        rows = np.append(self._order, 0)[at].astype(np.int64)
+        new = np.flatnonzero(pc.not_equal(self._words.take(pa.array(rows)), words).to_numpy(zero_copy_only=False))
+        if len(new):
+            rows[new] = self._add(words.take(pa.array(new)), hashes[new])
+        return rows
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of the texts in them."""
         special = pc.any(pc.match_substring(texts, "<|")).as_py()  # special tokens keep their case
         words = split_words(texts, table=None if special else BLANK_SEPARATED)
-        known = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False))
+        known = self._look_up(words.vocabulary)
         rows = np.insert(known[words.codes], words.offsets[1:], 0)
-        table = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(self._lengths)), self._ids)
+        table = pa.LargeListArray.from_arrays(self._offsets, self._ids)
         found = table.take(pa.array(rows))
         last = words.offsets[1:] + np.arange(len(texts))
         return found.values.to_numpy(), np.append(0, found.offsets.to_numpy()[last + 1])

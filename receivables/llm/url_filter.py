@@ -28,11 +28,30 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def resolved(link: Column, page: Column) -> Column:
+    """The URL that a link in a page leads to, relative ones resolved; null for links of
+    other kinds, such as mailto:."""
+    site = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*((?:[^?#]*/)?)", 1)
+    path = F.when(link.startswith("/"), link).when(link.startswith("?"), F.concat(path_of(page), link)).otherwise(
+        F.concat(F.when(folder == "", "/").otherwise(folder), link))
+    own, rest = F.regexp_extract(path, r"(?s)^[^?#]*", 0), F.regexp_extract(path, r"(?s)[?#].*$", 0)
+    step = lambda done, x: (F.when(x == ".", done).when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                            .otherwise(F.concat(done, F.array(x))))
+    parts = F.aggregate(F.split(own, "/"), F.array().cast("array<string>"), step)
+    ends = F.when(own.rlike(r"/\.\.?$"), "/").otherwise("")
+    return (F.when(link.rlike("(?i)^[a-z][a-z0-9+.-]*://"), link)
+            .when(link.startswith("//"), F.concat(F.regexp_extract(site, "^[^:]*:", 0), link))
+            .when(~link.rlike("(?i)^[a-z][a-z0-9+.-]*:"), F.concat(site, F.array_join(parts, "/"), ends, rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Edges (source, target) from pages (url, html) to their canonical URL or the one they refresh to."""
-    found = F.filter(F.array(*(F.regexp_extract("html", p, 1) for p in (_CANONICAL, _REFRESH))), lambda x: x.contains("://"))
+    """Edges (source, target) from pages (url, html) to all canonical URLs they name and those they refresh to."""
+    page = F.col("url")
+    found = F.concat(*(F.regexp_extract_all("html", F.lit(p), 1) for p in (_CANONICAL, _REFRESH)))
+    targets = F.transform(found, lambda x: resolved(F.replace(x, F.lit("&amp;"), F.lit("&")), page))
     marked = F.lower("html").contains("canonical") | F.lower("html").contains("http-equiv")
-    return pages.where(marked).select(F.col("url").alias("source"), F.explode(found).alias("target"))
+    return pages.where(marked & page.contains("://")).select(page.alias("source"), F.explode(targets).alias("target"))
 
 
 def _address(url: Column) -> Column:
@@ -53,8 +72,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects: D
     rules are (allow or block, host, path). A rule fits its host and all subdomains
     for paths that start with its own; the longest one wins. Pages without a rule
     take the verdict of their aliases: block if a rule blocks one and none is allowed
-    by a rule, else allow. Aliases come from links in the pages' html and from
-    `redirects` (source, target). A null url or one without :// has an empty host and
+    by a rule, else allow. Aliases come from links in the pages' html, relative
+    ones included, and from `redirects` (source, target). A null url or one without :// has an empty host and
     path, fits no rule and has no alias. Repeated rows are judged alike.
     """
     page = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))

@@ -1,6 +1,7 @@
 """Operators on small rows made up for the tests, against plain Python versions."""
 
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -69,6 +70,8 @@ def test_one_document_of_each_group_stays(frame):
     assert len(kept) == len({(r.doc_id, r.text) for r in kept}) < len(rows)
     assert sum(r.doc_id is None for r in kept) == 1  # the copy goes, the text of its own stays
     assert near_duplicates.without_near_duplicates(frame([], DOCS)).count() == 0
+    renamed = near_duplicates.without_near_duplicates(frame(rows, DOCS).withColumnsRenamed({"block": "Kept_Text", "n": "kept_id"}), 2)
+    assert {tuple(r)[2:4] for r in renamed.collect()} == {(1, 2)}
 
 
 def test_large_clusters_are_compared_in_blocks(frame, monkeypatch):
@@ -170,6 +173,21 @@ def test_packing_exchanges_until_bins_are_full():
             assert len(filled) == 1 or np.sort(filled)[:2].sum() > 4096
 
 
+def test_many_equal_pieces_are_dealt_to_bounded_groups(frame):
+    pieces = frame([(1, 700)] * 5000, "doc_id long, length long")
+    packed = packing.pack(pieces, group_pieces=500).collect()
+    groups = {}
+    for r in packed:
+        groups.setdefault(r.sequence_id >> 32, []).append(r)
+    assert len(packed) == 5000 and max(map(len, groups.values())) < 700
+
+
+def test_the_search_goes_on_past_many_sequences_that_stay():
+    # Over 64 sequences can't be emptied here; later ones still can.
+    lengths = np.repeat([1402, 4096, 969, 1713], [78, 57, 87, 66])
+    assert len(np.unique(packing.pack_lengths(lengths))) <= 134
+
+
 def test_grammar_gives_back_any_range():
     rng = np.random.default_rng(2)
     for ids in (rng.integers(2, 9, 5000), np.full(999, 5), np.array([7]), np.zeros(0, int), np.tile([3, 4, 5, 1], 500)):
@@ -232,6 +250,7 @@ def test_measures_equal_plain_python(frame):
     assert all(not r.kept for r in found if r.n_words < 20 or 100 * r.n_repeat_words > 30 * r.n_words)
     assert quality.good_documents(frame(rows, DOCS)).columns == ["doc_id", "text", "block", "n", "quality"]
     assert quality.good_documents(frame([], DOCS)).count() == 0
+    assert quality.good_documents(frame(rows, DOCS).withColumnRenamed("quality", "Quality")).columns[-1] == "Quality"
 
 
 def test_votes_find_the_unreliable_rule():
@@ -255,6 +274,37 @@ def test_url_decisions_reach_aliases(frame):
     assert seen(redirects)[3][3] == "allow"  # now an alias of b.com, which a rule allows
 
 
+def test_relative_links_lead_to_aliases(frame):
+    page = "https://a.org/x/y?q=1"
+    links = {"//b.net/fr/1": "https://b.net/fr/1", "/z": "https://a.org/z", "n": "https://a.org/x/n", "../up?a=1&b=2#c": "https://a.org/up?a=1&b=2#c", "./": "https://a.org/x/",
+             "../../..": "https://a.org/", "?p=2": "https://a.org/x/y?p=2", "HTTP://c.org": "HTTP://c.org", "mailto:x@a.org": None}
+    rows = frame([(link, page) for link in links], "link string, page string")
+    assert {r.link: r.url for r in rows.select("link", url_filter.resolved(F.col("link"), F.col("page")).alias("url")).collect()} == links
+    tag = lambda u: f'<link rel="canonical" href="{u}">'
+    pages = frame([(1, "http://a.org/1", tag("/2") + tag("//b.net/fr/1?a=1&amp;b=2")), (2, "http://a.org/2", ""), (3, "http://b.net/fr/1?a=1&b=2", None)], "page_id int, url string, html string")
+    assert {r.verdict for r in url_filter.judge_urls(pages, [("block", "net", "/fr/")]).collect()} == {"block"}
+
+
+def test_poor_documents_are_rejected_and_good_ones_kept(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    found = quality.judged(docs.select("doc_id", "text"), "q").join(labels, "doc_id").where("NOT q.base_failed").groupBy("quality").agg(
+        F.count("*").alias("n"), F.count_if("q.kept").alias("kept")).collect()
+    kept = {r.quality: r.kept / r.n for r in found}
+    assert kept[0] < 0.1 and kept[1] > 0.99
+
+
+def test_votes_match_a_posterior_computed_by_enumeration():
+    # Votes drawn from known rates; the estimated posterior is near the true one.
+    rates = {"g": [(0.8, 0.05, 0.15), (0.7, 0.1, 0.2), (0.0, 0.02, 0.98)], "b": [(0.1, 0.7, 0.2), (0.2, 0.6, 0.2), (0.0, 0.6, 0.4)]}
+    true, counts = {}, {}
+    for votes in itertools.product("gb-", repeat=3):
+        p = {y: share * np.prod([rates[y][r]["gb-".index(v)] for r, v in enumerate(votes)]) for y, share in (("g", 0.7), ("b", 0.3))}
+        if sum(p.values()):
+            true["".join(votes)], counts["".join(votes)] = p["g"] / sum(p.values()), round(sum(p.values()) * 1_000_000)
+    posterior = quality.fit_votes(counts, rounds=400)
+    assert max(abs(posterior[c] - true[c]) for c in counts) < 0.05
+
+
 def test_segmentations_are_summed():
     pieces = [b"", b" a", b"b", b"ab", b" ab", b"a"]
     model = language.make_model(pieces, {"x": np.array([0, 4, 3, 2, 1, 5.0]), "y": np.array([0, 1, 1, 1, 9, 1.0])})
