@@ -1,4 +1,4 @@
--- uses: aging_open_all
+-- uses: positions_open_in_cents
 SELECT doc_no, line, user_doc, companyno, doc_category, doc_status, arap_curency_state,
        open_balance, c_open_balance, inv_date
-FROM aging_open_all
+FROM positions_open_in_cents

@@ -89,8 +89,7 @@ def aging_inputs(ledger: Ledger, as_of, rules: Rules = Rules(),
     Each line set feeds the report twice (as items and as the aging rows they
     are joined to), and the two uses prune different columns, so Spark would
     evaluate the whole balance and credit history twice. With ``materialize``
-    and a large ledger both sets are written once to the shared folder and
-    both uses read them.
+    both sets are written once to the shared folder and both uses read them.
     """
     by = () if instants is None else ("as_of",)
     t = as_of if instants is None else F.col("as_of")
@@ -187,9 +186,8 @@ def aging_series(ledger: Ledger, instants: list[str], rules: Rules = Rules()) ->
 
 
 def publish_aging(spark, report: DataFrame, history_path: str, as_of: str) -> DataFrame:
-    """Writes one instant's report into the history table partitioned by
-    ``as_of_day``, replacing only that instant's partition (one Spark job, so
-    an interrupted run never leaves a mix), and returns that instant's rows."""
+    """Writes one instant's report into the history table, whose partitions are the
+    instants (``as_of_day``), and returns that instant's rows. They replace earlier
+    ones once all are written; until then, and if the run fails, those stay."""
     tables.publish_partition(spark, report, history_path, "as_of_day", as_of)
-    return (spark.read.schema(report.schema).parquet(history_path)
-            .where(F.col("as_of_day") == as_of_lit(as_of)).select(*report.columns))
+    return tables.read_partitions(spark, history_path, report.schema, "as_of_day", as_of)

@@ -51,9 +51,8 @@ def open_lines(ledger: Ledger, as_of, rules: Rules = Rules(), round_first: bool
     visible at, and the instant (column ``as_of``) is one more key throughout.
 
     The open lines feed both the cheque totals and the amounts. With
-    ``materialize`` and a large ledger they are written once to the shared
-    folder and read back, so the balances (a shuffle of every ledger line) run
-    once.
+    ``materialize`` they are written once to the shared folder and read back, so
+    the balances (a shuffle of every ledger line) run once.
     """
     inv = ledger.invoices if invoices is None else invoices
     pay, chq, by = ledger.payments, ledger.cheque_lines, ()

@@ -11,8 +11,10 @@ archive (dry runs), the run log table and its CSV. Delivery stays outside
 Spark, so a retried task can never send twice.
 
 A run is known by its ledger and label. Restarting it reuses what is committed:
-its statements, its outbox and its log with the delivery results merged so far.
-Other settings under the same label are an error, so no message is queued twice.
+its statements, its outbox and its log. Other settings under the same label are an
+error, so no message is queued twice. The log says what the run did and never changes;
+what the mailer reports later is kept as receipts beside it, and ``delivery_log`` shows
+both together.
 """
 
 from __future__ import annotations
@@ -155,8 +157,7 @@ def reminder_run(spark: SparkSession, ledger: Ledger, settings: Settings, mode:
             F.lit(run_label).alias("run_label"), "customer_name", "company_no", "file_name", "html")
         archive_path = tables.table_dir(spark, f"statement_archive/{ledger_key(ledger)}", root)
         tables.publish_partition(spark, arch, archive_path, "run_label", run_label)
-        archive = spark.read.schema(arch.schema).parquet(archive_path).where(
-            F.col("run_label") == run_label).select(*arch.columns)
+        archive = tables.read_partitions(spark, archive_path, arch.schema, "run_label", run_label)
 
     log = runs.run_log(routed, mode, run_label, logged_at)
     table = run_log_table(ledger, run_label)
@@ -179,14 +180,26 @@ def run_log_table(ledger: Ledger, run_label: str) -> str:
     return f"run_log/{ledger_key(ledger)}/{label_key(run_label)}"
 
 
-def apply_receipts(spark: SparkSession, ledger: Ledger, run_label: str, receipts: DataFrame,
-                   root: str | None = None) -> DataFrame:
-    """Merges a mailer's delivery receipts into the run's log table by key and
-    writes the result as the table's next version; repeating it changes nothing."""
-    name = run_log_table(ledger, run_label)
-    current = tables.read_latest(spark, name, root=root)
-    if current is None:
+def _receipts_dir(spark: SparkSession, ledger: Ledger, run_label: str, root: str | None) -> str:
+    return tables.table_dir(spark, f"receipts/{ledger_key(ledger)}/{label_key(run_label)}", root)
+
+
+def add_receipts(spark: SparkSession, ledger: Ledger, run_label: str, receipts: DataFrame,
+                 root: str | None = None) -> None:
+    """Keeps a mailer's delivery receipts for a run: run_label, customer_name, company_no,
+    delivered and received_at. They are only ever added; repeated ones do no harm."""
+    if tables.latest_version(spark, run_log_table(ledger, run_label), root) is None:
+        raise FileNotFoundError(f"no run log for {run_label!r}")
+    rows = receipts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in runs.RECEIPT_SCHEMA])
+    tables.write_slice(spark, rows, _receipts_dir(spark, ledger, run_label, root), tables.new_version())
+
+
+def delivery_log(spark: SparkSession, ledger: Ledger, run_label: str, root: str | None = None) -> DataFrame:
+    """A run's log with what its receipts say about each pending message."""
+    log = tables.read_latest(spark, run_log_table(ledger, run_label), root=root)
+    if log is None:
         raise FileNotFoundError(f"no run log for {run_label!r}")
-    merged = runs.merge_receipts(current, receipts)
-    path = tables.write_version(spark, merged, name, root)
-    return spark.read.schema(merged.schema).parquet(path)
+    paths = tables.committed_slices(spark, _receipts_dir(spark, ledger, run_label, root)).values()
+    receipts = (spark.read.schema(runs.RECEIPT_SCHEMA).parquet(*paths) if paths
+                else spark.createDataFrame([], runs.RECEIPT_SCHEMA))
+    return runs.merge_receipts(log, receipts)

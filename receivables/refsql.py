@@ -17,7 +17,7 @@ _ROOT = Path(__file__).parent
 
 @lru_cache(maxsize=None)
 def _files() -> dict[str, Path]:
-    return {p.stem: p for p in _ROOT.rglob("*.sql") if p.parent.name != "spark_sql"}
+    return {p.stem: p for folder in ("operators", "plans", "sources") for p in (_ROOT / folder).glob("*.sql")}
 
 
 def names() -> list[str]:

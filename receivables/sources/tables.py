@@ -91,13 +91,31 @@ def write_report(spark: SparkSession, df: DataFrame, name: str,
 
 
 def publish_partition(spark: SparkSession, df: DataFrame, path: str, column: str, value: str) -> None:
-    """Write ``df`` as the partition ``column = value`` of the table at ``path``.
-
-    The partition is replaced as a whole, also by a report without rows; all
-    others stay. Rewriting the same rows leaves the same table."""
-    escaped = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
-    (df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .parquet(f"{path}/{column}={escaped}"))
+    """Writes ``df`` as the newest version of the partition ``column = value`` of the table at ``path``.
+
+    Readers (``read_partitions``) follow a version once its write has committed, so
+    a write that fails leaves the rows before it in place, and a report without rows
+    replaces them. Other partitions stay. Rewriting the same rows changes nothing
+    that a reader sees."""
+    df.drop(column).write.parquet(f"{path}/{_partition(spark, column, value)}/version={new_version()}")
+
+
+def _partition(spark: SparkSession, column: str, value: str) -> str:
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return f"{column}={escape(value)}"
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str,
+                    value: str | None = None) -> DataFrame:
+    """The current rows of a table of published partitions, or of the one ``column = value``."""
+    wanted = [_partition(spark, column, value)] if value is not None else list_dirs(spark, path)
+    current = []
+    for partition in wanted:
+        done = [v for v in list_dirs(spark, f"{path}/{partition}") if exists(spark, f"{path}/{partition}/{v}/{SUCCESS}")]
+        current += [f"{path}/{partition}/{done[-1]}"] if done else []
+    if not current:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*current).select(*schema.names)
 
 
 def committed_slices(spark: SparkSession, base: str) -> dict[str, str]:

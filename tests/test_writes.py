@@ -70,8 +70,14 @@ def test_aging_history_replaces_only_its_instant(spark, small, root):
     once = spark_rows(publish_aging(spark, aging_detail(led, later, s.rules), path, later))
     twice = spark_rows(publish_aging(spark, aging_detail(led, later, s.rules), path, later))
     assert once == twice == spark_rows(aging_detail(led, later, s.rules))
-    kept = spark.read.parquet(path).where(F.col("as_of_day") == F.lit(earlier).cast("timestamp_ntz"))
-    assert kept.count() == aging_detail(led, earlier, s.rules).count()
+    report = aging_detail(led, earlier, s.rules)
+    assert tables.read_partitions(spark, path, report.schema, "as_of_day", earlier).count() == report.count()
+    # A rerun that fails while it writes leaves the rows of the run before.
+    broken = report.withColumn("subc", F.when(F.col("oa") > 0, F.raise_error(F.lit("stopped for the test"))).otherwise(F.col("subc")))
+    with pytest.raises(Exception, match="stopped for the test"):
+        publish_aging(spark, broken, path, earlier)
+    both = tables.read_partitions(spark, path, report.schema, "as_of_day")
+    assert both.count() == report.count() + sum(once.values()) and both.select("as_of_day").distinct().count() == 2
 
 
 def test_interrupted_run_resumes_without_loss_or_repeats(spark, small, root, monkeypatch):
@@ -85,11 +91,17 @@ def test_interrupted_run_resumes_without_loss_or_repeats(spark, small, root, mon
     first = rem.reminder_run(spark, led, s, "prod", label, root=root)
     keys = ["run_label", "customer_name", "company_no"]
     assert 0 < first.outbox.count() == first.outbox.select(*keys).distinct().count()
-    # Receipts made up for the test; a restart keeps what they say.
-    receipts = first.log.where("status = 'PENDING'").select(*keys, F.lit(True).alias("delivered"), F.current_timestamp().cast("timestamp_ntz").alias("received_at"))
-    merged = spark_rows(rem.apply_receipts(spark, led, label, receipts, root))
+    # Receipts made up for the test: they change no log, and a restart keeps what they say.
+    log = spark_rows(first.log)
+    assert spark_rows(rem.delivery_log(spark, led, label, root)) == log
+    receipts = first.log.where("status = 'PENDING'").select(*keys, F.lit(True).alias("delivered"), F.lit("2024-06-30 10:00:00").alias("received_at"))
+    late = receipts.limit(3).withColumns({"delivered": F.lit(False), "received_at": F.lit("2024-06-30 11:00:00")})
+    for sent in (late, receipts, receipts):
+        rem.add_receipts(spark, led, label, sent, root)
     again = rem.reminder_run(spark, led, s, "prod", label, root=root)
-    assert spark_rows(again.log) == merged and spark_rows(again.outbox) == spark_rows(first.outbox)
+    assert spark_rows(again.log) == log and spark_rows(again.outbox) == spark_rows(first.outbox)
+    outcomes = {r.status: r["count"] for r in rem.delivery_log(spark, led, label, root).groupBy("status").count().collect()}
+    assert outcomes["FAILED"] == 3 and outcomes["SUCCESS"] == first.outbox.count() - 3 and "PENDING" not in outcomes
     with pytest.raises(ValueError, match="other settings"):
         rem.reminder_run(spark, led, replace(s, run_time="10:00:00"), "prod", label, root=root)
     part = led.replace(ar_invoices=led.invoices.where("companyno = 1"))
@@ -110,8 +122,8 @@ def test_an_empty_report_replaces_its_partition(spark, root):
     for rows in (df, df.limit(0)):
         tables.publish_partition(spark, df.select(F.lit("c").alias("k"), "v"), f"{root}/part", "k", "c")
         tables.publish_partition(spark, rows, f"{root}/part", "k", "a b:1")
-        assert spark.read.schema(df.schema).parquet(f"{root}/part").where("k = 'a b:1'").count() == rows.count()
-    assert spark.read.parquet(f"{root}/part").count() == 1
+        assert tables.read_partitions(spark, f"{root}/part", df.schema, "k", "a b:1").count() == rows.count()
+    assert [tuple(r) for r in tables.read_partitions(spark, f"{root}/part", df.schema, "k").collect()] == [("c", 1)]
 
 
 def test_stream_survives_restarts_and_counts_repeats(spark, small, root):
