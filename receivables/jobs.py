@@ -648,3 +648,16 @@ def payment_delay_by_account(spark, ledger_dir, settings=None) -> DataFrame:
     """How late each account usually pays its invoices."""
     s, ledger = _s(settings), _ledger(spark, ledger_dir)
     return followup.payment_delay_by_account(ledger.invoices, ledger.payments, s.as_of, s.rules.void_status)
+
+
+def reminder_response(spark, ledger_dir, settings=None) -> DataFrame:
+    """What customers paid in the week after each reminder run."""
+    s, ledger = _s(settings), _ledger(spark, ledger_dir)
+    log = spark.read.parquet(f"{ledger_dir}/reminder_log.parquet")
+    return followup.reminder_response(log, ledger.invoices, ledger.payments, s.rules.void_status)
+
+
+def credit_application_plan(spark, ledger_dir, settings=None) -> DataFrame:
+    """Which unapplied credit should pay which overdue invoice."""
+    s = _s(settings)
+    return followup.credit_application_plan(_history(spark, ledger_dir, s).balances, overdue_report(spark, ledger_dir, s))

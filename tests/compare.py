@@ -17,7 +17,7 @@ def data_dir() -> str:
 
 def duck(ledger_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in LEDGER_TABLES:
+    for t in (*LEDGER_TABLES, "reminder_log"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{ledger_dir}/{t}.parquet')")
     return con
 

@@ -19,6 +19,7 @@ from receivables.operators import render as rd
 from receivables.operators import runs
 from receivables.operators import statements as st
 from receivables.plans import overdue as po
+from receivables.plans.overdue_sql import overdue_invoices_sql
 from receivables.sources.ledger import Ledger, read_table
 
 RULES = Rules(excluded_companies=(3, 7), intercompany_patterns=("INTRA GROUP",))
@@ -48,6 +49,21 @@ def test_leading_blank_payment_numbers_form_their_own_group(spark):
     assert sorted(r.open_balance for r in b.collect()) == [Decimal("80.0000"), Decimal("90.0000")]
 
 
+def test_sql_report_keeps_payment_numbers_apart_by_leading_blanks(spark):
+    led = ledger(spark, ar_invoices=[invoice()], ar_payments=[payment(amount=d(10), pay_doc_no="7"), payment(amount=d(20), pay_doc_no=" 7")])
+    assert sorted(r.open_balance for r in overdue_invoices_sql(spark, led, AS_OF).collect()) == [80, 90]
+
+
+def test_lookup_of_numbers_ignores_the_report_filters(spark):
+    # Not overdue, an affiliate and a void line: all are looked up; companies left out do not even share cheques.
+    lines = [invoice(user_doc="X1 ", inv_due=ts("2025-01-01 00:00"), name="INTRA GROUP LTD"), invoice(user_doc="X1", companyno=3), invoice(user_doc="X2", doc_no="8"),
+             invoice(user_doc="X3", doc_no="9"), invoice(user_doc="X1", doc_no="7", line="2", doc_status=11, updated_dte=ts("2024-01-01 00:00"))]
+    led = ledger(spark, ar_invoices=lines, ar_payments=[payment(amount=d(100), pay_doc_no="9")], invoice_headers=[header()],
+                 cheque_lines=[cheque(amount=d(30), c_amount=d(20))], invoice_orders=[{"doc_no": "H7", "cust_po": " P1"}])
+    found = po.invoice_lookup(led, AS_OF, ("X1", "X3"), RULES).collect()
+    assert [(r.company_no, r.invoice_no, r.open_balance, r.oa, r.coa, r.customer_po) for r in found] == [(1, "X1", 100, 70, 80, "P1")]
+
+
 def test_void_payment_adds_its_original_amount(spark):
     b = balances(spark, [invoice(doc_status=11, updated_dte=ts("2024-08-01 00:00"))],
                  [payment(doc_status=11, amount=d(99), orig_netamount=d(40))])
