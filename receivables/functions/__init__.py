@@ -8,12 +8,13 @@ from receivables.functions.text import (
     trim_key,
 )
 from receivables.functions.money import money, money2, round2
-from receivables.functions.dates import as_of_lit, at_instants, midnights_between, month_end_instants
+from receivables.functions.dates import as_of_lit, at_first_instant, at_instants, midnights_between, month_end_instants
 from receivables.functions.aging import bucket_columns, customer_key, status_label
 from receivables.functions.html import escape_html, format_amount, format_us_date
 
 __all__ = [
     "as_of_lit",
+    "at_first_instant",
     "at_instants",
     "bucket_columns",
     "code",

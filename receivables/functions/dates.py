@@ -36,6 +36,13 @@ def at_instants(df, instants: list[str], date_col: str, name: str = "as_of"):
     return df.withColumn(name, F.explode(F.filter(ts, lambda i: i >= F.col(date_col))))
 
 
+def at_first_instant(df, instants: list[str], date_col: str, name: str = "as_of"):
+    """Each row once, with the first instant at or after its ``date_col`` in column ``name``;
+    rows without a date or dated after all instants are left out."""
+    first = F.coalesce(*[F.when(F.col(date_col) <= as_of_lit(t), as_of_lit(t)) for t in sorted(instants)])
+    return df.withColumn(name, first).where(F.col(name).isNotNull())
+
+
 def midnights_between(start: Column, end: Column) -> Column:
     """Calendar midnights from ``start`` to ``end`` (negative when end is earlier)."""
     return F.datediff(end.cast("date"), start.cast("date"))

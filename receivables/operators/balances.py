@@ -13,11 +13,11 @@ They can disagree; both are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receivables.config import Rules
-from receivables.functions import as_of_lit, code, key, money, round2, trim_key
+from receivables.functions import as_of_lit, at_instants, code, key, money, round2, trim_key
 
 BALANCE_COLUMNS = (
     "doc_no", "line", "user_doc", "companyno", "doc_category", "doc_status",
@@ -58,8 +58,7 @@ def payment_totals(payments: DataFrame, as_of, void_status: int = 11,
     )
 
 
-def invoice_balances(invoices: DataFrame, totals: DataFrame, round_first: bool = False,
-                     by: tuple[str, ...] = ()) -> DataFrame:
+def invoice_balances(invoices: DataFrame, totals: DataFrame, round_first: bool = False) -> DataFrame:
     """Every ledger line with its open balance in base and converted currency.
 
     Left join to the payment groups on trimmed document number, category
@@ -68,36 +67,52 @@ def invoice_balances(invoices: DataFrame, totals: DataFrame, round_first: bool =
     and ``user_doc`` lose trailing blanks. With ``round_first`` the balances
     are rounded to cents, as the aging report tests them.
     """
-    p = totals.select(
-        *[F.col(b).alias(f"_p_{b}") for b in by],
-        trim_key("pay_doc_no").alias("_p_doc"),
-        F.col("pay_doc_category").alias("_p_cat"),
-        F.col("doc_status").alias("_p_status"),
-        "total_amount", "total_void_amount", "c_total_amount", "c_total_void_amount",
-    )
-    inv = invoices.withColumns({
-        "_i_doc": trim_key("doc_no"),
-        "_i_cat": code("doc_category"),
-    })
-    cond = ((inv["_i_doc"] == p["_p_doc"]) & (inv["_i_cat"] == p["_p_cat"])
-            & (inv["doc_status"] == p["_p_status"]))
-    for b in by:
-        cond = cond & (inv[b] == p[f"_p_{b}"])
-    joined = inv.join(p, cond, "left")
-    zero = F.lit(0)
-    ob = F.coalesce(F.col("doc_total"), zero) - (
-        F.coalesce(F.col("total_amount"), zero) + F.coalesce(F.col("total_void_amount"), zero))
-    cob = F.coalesce(F.col("c_doc_total"), zero) - (
-        F.coalesce(F.col("c_total_amount"), zero) + F.coalesce(F.col("c_total_void_amount"), zero))
-    fix = round2 if round_first else money
-    return joined.select(
-        *[c for c in invoices.columns if c not in ("doc_no", "line", "user_doc")],
+    paid = totals.select(*_payment_key(), (F.col("total_amount") + F.col("total_void_amount")).alias("_paid"),
+                         (F.col("c_total_amount") + F.col("c_total_void_amount")).alias("_c_paid"))
+    return _balance_rows(_with_payments(invoices, paid), invoices, F.col("_paid"), F.col("_c_paid"), round_first)
+
+
+def balances_at_instants(invoices: DataFrame, totals: DataFrame, instants: list[str], round_first: bool = False) -> DataFrame:
+    """``invoice_balances`` at each instant from a line's invoice date on (column ``as_of``).
+
+    ``totals`` are payments summed at the first instant that sees them. Every line is
+    joined once to the sums of its document, at most one per instant, and only then
+    repeated: no copy of a line is shuffled.
+    """
+    sums = F.struct("as_of", (F.col("total_amount") + F.col("total_void_amount")).alias("paid"),
+                    (F.col("c_total_amount") + F.col("c_total_void_amount")).alias("c_paid"))
+    groups = totals.groupBy("pay_doc_no", "pay_doc_category", "doc_status").agg(
+        F.collect_list(sums).alias("_sums"), F.min("as_of").alias("_since"))
+    # Before any of its groups has a payment, a line appears once: with the group that begins first.
+    keys = _payment_key()
+    earliest = F.row_number().over(Window.partitionBy("_p_doc", "_p_cat", "_p_status").orderBy("_since", "pay_doc_no")) == 1
+    paid = groups.select("pay_doc_no", *keys, "_sums", "_since").withColumn("_earliest", earliest).drop("pay_doc_no")
+    rows = at_instants(_with_payments(invoices, paid), instants, "inv_date").where(
+        F.col("_since").isNull() | F.col("_earliest") | (F.col("_since") <= F.col("as_of")))
+    so_far = lambda field: F.aggregate("_sums", F.lit(0).cast("decimal(29,4)"), lambda total, x: (
+        total + F.when(x["as_of"] <= F.col("as_of"), x[field]).otherwise(0)).cast("decimal(29,4)"))
+    return _balance_rows(rows, invoices, so_far("paid"), so_far("c_paid"), round_first, "as_of")
+
+
+def _payment_key() -> list[Column]:
+    return [trim_key("pay_doc_no").alias("_p_doc"), F.col("pay_doc_category").alias("_p_cat"), F.col("doc_status").alias("_p_status")]
+
+
+def _with_payments(invoices: DataFrame, paid: DataFrame) -> DataFrame:
+    return invoices.join(paid, (trim_key(invoices["doc_no"]) == paid["_p_doc"]) & (code(invoices["doc_category"]) == paid["_p_cat"])
+                         & (invoices["doc_status"] == paid["_p_status"]), "left")
+
+
+def _balance_rows(rows: DataFrame, invoices: DataFrame, paid: Column, c_paid: Column, round_first: bool, *also: str) -> DataFrame:
+    fix, zero = round2 if round_first else money, F.lit(0)
+    return rows.select(
+        *[c for c in invoices.columns if c not in ("doc_no", "line", "user_doc")], *also,
         key("doc_no").alias("doc_no"),
         key("line").alias("line"),
         key("user_doc").alias("user_doc"),
         F.col("user_doc").alias("raw_user_doc"),
-        fix(ob).alias("open_balance"),
-        fix(cob).alias("c_open_balance"),
+        fix(F.coalesce("doc_total", zero) - F.coalesce(paid, zero)).alias("open_balance"),
+        fix(F.coalesce("c_doc_total", zero) - F.coalesce(c_paid, zero)).alias("c_open_balance"),
     )
 
 
@@ -126,6 +141,9 @@ def cheque_totals(open_rows: DataFrame, headers: DataFrame, cheque_lines: DataFr
     header document, headers per number, and each number's header sum is
     multiplied by the count of open lines that carry it. NULL amounts are
     ignored; a number whose matched cheque amounts are all NULL gets NULL.
+
+    With ``by`` naming the instant, cheque lines carry the first instant that sees
+    them and open lines the one they are open at, which counts all sums up to it.
     """
     t = as_of_lit(as_of)
     per_doc = (
@@ -141,8 +159,11 @@ def cheque_totals(open_rows: DataFrame, headers: DataFrame, cheque_lines: DataFr
         .agg(F.sum("_s").alias("_s"), F.sum("_cs").alias("_cs"))
     )
     carriers = open_rows.groupBy(*by, F.col("user_doc").alias("_u")).agg(F.count("*").alias("_n"))
+    for b in by:
+        per_number = per_number.withColumnRenamed(b, f"_since_{b}")
+    seen = [carriers[b] >= per_number[f"_since_{b}"] for b in by]
     return (
-        carriers.join(per_number, ["_u", *by])
+        carriers.join(per_number, [carriers["_u"] == per_number["_u"], *seen]).drop(per_number["_u"])
         .groupBy(*by, trim_key("_u").alias("invoice_no"))
         .agg(
             money(F.sum(F.col("_n") * F.col("_s"))).alias("total_paid"),

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receivables.config import Rules
-from receivables.functions import at_instants, key, round2
+from receivables.functions import at_first_instant, key, round2
 from receivables.operators.balances import (
+    balances_at_instants,
     cheque_totals,
     customer_po,
     exclude_voided,
@@ -47,8 +48,9 @@ def open_lines(ledger: Ledger, as_of, rules: Rules = Rules(), round_first: bool
     ``round_first`` applies the aging report's open test on cent-rounded
     balances. ``invoices`` replaces the ledger lines (for example pre-filtered).
     With ``instants`` every relation is evaluated at each of them in one plan:
-    payments, ledger lines and cheque lines are copied to the instants they are
-    visible at, and the instant (column ``as_of``) is one more key throughout.
+    payments and cheque lines are summed once, at the first instant that sees them,
+    and each instant adds up the sums until then. Open lines, their cheques and
+    amounts have the instant (column ``as_of``) as one more key.
 
     The open lines feed both the cheque totals and the amounts. With
     ``materialize`` they are written once to the shared folder and read back, so
@@ -58,11 +60,11 @@ def open_lines(ledger: Ledger, as_of, rules: Rules = Rules(), round_first: bool
     pay, chq, by = ledger.payments, ledger.cheque_lines, ()
     if instants is not None:
         as_of, by = F.col("as_of"), ("as_of",)
-        pay = at_instants(pay, instants, "period_date")
-        inv = at_instants(inv, instants, "inv_date")
-        chq = at_instants(chq, instants, "pay_apply")
+        pay = at_first_instant(pay, instants, "period_date")
+        chq = at_first_instant(chq, instants, "pay_apply")
     totals = payment_totals(pay, as_of, rules.void_status, by)
-    balances = invoice_balances(inv, totals, round_first, by)
+    balances = (balances_at_instants(inv, totals, instants, round_first) if by
+                else invoice_balances(inv, totals, round_first))
     rows = open_invoices(balances, as_of, rules)
     if materialize:
         rows = tables.materialize(rows, "open_lines")
@@ -142,10 +144,7 @@ def overdue_series(ledger: Ledger, instants: list[str], rules: Rules = Rules())
     """The overdue report at each instant (column ``as_of``), each with its own
     cut-offs for payments, cheques, voids and due dates.
 
-    One plan for all instants: payments, ledger lines and cheque lines are
-    read once and each row is copied to the instants it is visible at (dated
-    on or before them); every aggregate and join then carries the instant as
-    one more key.
+    One plan for all instants, which reads and aggregates each source row once.
     """
     t = F.col("as_of")
     amounts = open_lines(ledger, t, rules, instants=instants, materialize=True).amounts
