@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from receivables.config import RUN_MODES, Routing, Rules, Settings
-from receivables.functions import month_end_instants
+from receivables.functions import as_of_lit, month_end_instants
 from receivables.operators import aging as ag
 from receivables.operators import audits as au
 from receivables.operators import balances as bal
@@ -459,8 +459,7 @@ def compact_statement(spark, ledger_dir, settings=None) -> DataFrame:
 def statement_file_name(spark, ledger_dir, settings=None) -> DataFrame:
     """Archive file name of each statement at the configured run time."""
     s = _s(settings)
-    return rd.statement_file_name(
-        statement_groups(spark, ledger_dir, s).select(*st.GROUP), s.run_time)
+    return rd.statement_file_name(_days(spark, ledger_dir, s).select(*st.GROUP).distinct(), s.run_time)
 
 
 def largest_statements(spark, ledger_dir, settings=None) -> DataFrame:
@@ -633,8 +632,9 @@ def overdue_changes(spark, ledger_dir, settings=None) -> DataFrame:
     """What changed in the overdue report since the run a week before the instant."""
     s = _s(settings)
     week_before = str(datetime.fromisoformat(s.as_of) - timedelta(days=7))
-    ledger = _ledger(spark, ledger_dir)
-    return followup.overdue_changes(*(plan_overdue.overdue_invoices(ledger, t, s.rules) for t in (week_before, s.as_of)))
+    instants = [week_before, s.as_of]
+    reports = materialize(plan_overdue.overdue_series(_ledger(spark, ledger_dir), instants, s.rules), "two_overdue_reports")
+    return followup.overdue_changes(*(reports.where(F.col("as_of") == as_of_lit(t)) for t in instants))
 
 
 def reminder_escalation(spark, ledger_dir, settings=None) -> DataFrame:

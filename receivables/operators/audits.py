@@ -74,11 +74,9 @@ def key_padding_audit(tables: dict[str, DataFrame]) -> DataFrame:
                      F.count_if(trail).alias(f"{c}__trailing"),
                      F.count_if(lead & trail).alias(f"{c}__both"),
                      F.count_distinct(F.trim(v)).alias(f"{c}__distinct")]
-        row = df.agg(*aggs)
-        for c in cols:
-            parts.append(row.select(
-                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                F.col("_rows").alias("rows"), F.col(f"{c}__nulls").alias("nulls"),
-                F.col(f"{c}__leading").alias("leading"), F.col(f"{c}__trailing").alias("trailing"),
-                F.col(f"{c}__both").alias("both"), F.col(f"{c}__distinct").alias("distinct_trimmed")))
+        counts = ("nulls", "leading", "trailing", "both")
+        columns = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
+                            *[F.col(f"{c}__{k}").alias(k) for k in counts], F.col(f"{c}__distinct").alias("distinct_trimmed"))
+                   for c in cols]
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*columns))))
     return reduce(DataFrame.unionByName, parts)

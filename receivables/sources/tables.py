@@ -118,12 +118,14 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, column:
     return spark.read.schema(schema).option("basePath", path).parquet(*current).select(*schema.names)
 
 
-def committed_slices(spark: SparkSession, base: str) -> dict[str, str]:
-    """Slice id -> folder of its first committed attempt, under ``base``."""
+def committed_slices(spark: SparkSession, base: str, after: str = "", only: str | None = None) -> dict[str, str]:
+    """Slice id -> folder of its first committed attempt, under ``base``; of ids that sort
+    after ``after``, or of ``only`` one."""
     out: dict[str, str] = {}
     for d in list_dirs(spark, base):
         sid, _, _ = d.partition("~")
-        if sid not in out and exists(spark, f"{base}/{d}/{SUCCESS}"):
+        wanted = sid == only if only else sid > after
+        if wanted and sid not in out and exists(spark, f"{base}/{d}/{SUCCESS}"):
             out[sid] = f"{base}/{d}"
     return out
 

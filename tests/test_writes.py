@@ -133,8 +133,10 @@ def test_stream_survives_restarts_and_counts_repeats(spark, small, root):
     wave = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(3))
     for w in range(3):
         pay.where(wave == w).coalesce(2).write.mode("append").parquet(src)
-        stream.start_payment_totals(spark, src, work, jobs.SETTINGS.as_of).awaitTermination()
+        stream.start_payment_totals(spark, src, work, jobs.SETTINGS.as_of, compact_every=4).awaitTermination()
     got = spark_rows(stream.current_totals(spark, work))
+    read = stream._current_files(spark, work)
+    assert len(tables.list_dirs(spark, f"{work}/updates")) == 6 and len(read) == 3 and min(read) == "batch-000000000003"
     from receivables.operators.balances import payment_totals
     assert got == spark_rows(payment_totals(pay, jobs.SETTINGS.as_of))
 
