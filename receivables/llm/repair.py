@@ -49,22 +49,20 @@ def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.int64)
 
 
-def compress(ids: np.ndarray, barrier: int, share: float = 1 / 20_000, rounds: int = 12,
-             least_gain: float = 0.02) -> Grammar:
+def compress(ids: np.ndarray, barrier: int, least: int = 9) -> Grammar:
     """Grammar of a block of ids.
 
-    Pairs that make up `share` of the block's ids or more are replaced, in at most
-    `rounds` rounds, until a round shortens the block by less than `least_gain`.
-    No nonterminal holds the id `barrier`, so texts that end with it stay apart.
+    Pairs are replaced until none is found `least` times, which is when a pair saves
+    more than its rule takes up, or until symbols would no longer fit in two bytes (in
+    four, if the ids don't). No nonterminal holds the id `barrier`, so texts that end
+    with it stay apart.
     """
     first_rule = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
-    least = max(4, int(len(ids) * share))
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    most_rules = (1 << 16 if first_rule < 1 << 16 else 1 << 32) - first_rule
+    while len(symbols) > 1 and len(rules) < most_rules:
         left, right = symbols[:-1], symbols[1:]
-        pairs = _frequent_pairs(left, right, barrier, least)
+        pairs = _frequent_pairs(left, right, barrier, least)[:most_rules - len(rules)]
         if not len(pairs):
             break
         # Of pairs that share a slot the most frequent one is taken now, others in a later round.
@@ -89,8 +87,6 @@ def compress(ids: np.ndarray, barrier: int, share: float = 1 / 20_000, rounds: i
         keep[places + 1] = False
         symbols = symbols[keep]
         rules = np.concatenate((rules, np.stack((pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)), 1).astype(np.uint32)))
-        if before - len(symbols) < least_gain * before:
-            break
     lengths = np.ones(len(rules), np.int64)
     for r, (a, b) in enumerate(rules.tolist()):
         lengths[r] = sum(1 if x < first_rule else lengths[x - first_rule] for x in (a, b))

@@ -94,3 +94,21 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             F.sum("n_tokens").over(before.partitionBy("shard").orderBy("block")), F.lit(0))).alias("block_start"))
     return blocks.mapInArrow(_read_documents, DOCUMENT_SCHEMA).join(starts, ["shard", "block"]).select(
         "doc_id", (F.col("block_start") + F.col("start_in_block")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def read_token_ids(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The token ids of chosen documents (doc_id, ids), with the end id. Only the symbols
+    that cover a document are decoded."""
+    wanted = set(doc_ids)
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                block = batch.slice(k, 1).to_pylist()[0]
+                grammar, ends = block_grammar(block), np.cumsum(block["doc_tokens"], dtype=np.int64)
+                found = [(i, repair.decode(grammar, end - n, end)) for i, n, end in zip(block["doc_ids"], block["doc_tokens"], ends.tolist()) if i in wanted]
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.array([i for i, _ in found], pa.int64()),
+                                                  "ids": pa.array([ids.astype(np.int64) for _, ids in found], pa.list_(pa.int64()))})
+
+    held = F.arrays_overlap("doc_ids", F.array(*map(F.lit, wanted)).cast("array<bigint>"))
+    return spark.read.parquet(path).where(held).mapInArrow(documents, "doc_id long, ids array<long>")

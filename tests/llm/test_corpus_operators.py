@@ -149,6 +149,11 @@ def test_token_files_and_pieces_hold_the_tokenizers_ids(frame, spark, tmp_path):
     assert [r.start for r in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
     assert [r.doc_id for r in found if r.doc_id is not None] == sorted(r[0] for r in rows if r[0] is not None)
 
+    chosen = {r[0]: r[1] for r in rows if r[0] in (rows[3][0], rows[15][0])}
+    read = token_files.read_token_ids(spark, str(tmp_path / "tokens"), [*chosen, 9999]).collect()
+    assert {r.doc_id: r.ids for r in read} == {i: ids(t) for i, t in chosen.items()}
+    assert token_files.read_token_ids(spark, str(tmp_path / "tokens"), []).collect() == []
+
     pieces = packing.packed_documents(frame(rows, DOCS), tokenizer_file()).collect()
     assert sorted((p.doc_id or -1, p.start, p.length, p.ids_crc32) for p in pieces) == sorted(
         (i or -1, a, len(x[a:a + 4096]), crc(x[a:a + 4096])) for i, t, *_ in rows for x in [ids(t)] for a in range(0, len(x), 4096))
@@ -195,7 +200,10 @@ def test_grammar_gives_back_any_range():
         assert np.array_equal(repair.decode(grammar), ids)
         for a, b in rng.integers(0, len(ids) + 1, (20, 2)).tolist():
             assert np.array_equal(repair.decode(grammar, min(a, b), max(a, b)), ids[min(a, b):max(a, b)])
-    assert len(repair.compress(np.tile([3, 4, 5, 6], 2000), barrier=1).symbols) < 4000
+    assert len(repair.compress(np.tile([3, 4, 5, 6], 2000), barrier=1).symbols) < 20
+    # Rare pairs of a long block are replaced as well.
+    grammar = repair.compress(np.concatenate((np.arange(2, 60_000), np.tile([70, 90], 10), np.arange(100, 60_000))), barrier=1)
+    assert (70, 90) in map(tuple, grammar.rules.tolist())
 
 
 def test_records_are_read_back_from_archives(frame, spark, tmp_path):
@@ -372,6 +380,20 @@ def test_many_rows_of_one_turn_come_in_pieces(frame):
     assert sorted((r.speaker, r.part, r.piece, r.n_turns) for r in found if r.conv_id) == [("ann", 0, 0, 1), ("ann", 1, 0, 1), ("bob", 0, 0, 1), ("bob", 1, 0, 1)]
 
 
+def test_operators_take_empty_tables(frame, spark, tmp_path):
+    docs = frame([], DOCS)
+    assert packing.packed_documents(docs, tokenizer_file()).count() == 0
+    token_files.write_token_files(docs, str(tmp_path / "tokens"), tokenizer_file())
+    assert token_files.read_token_files(spark, str(tmp_path / "tokens")).count() == 0
+    pages = frame([], "page_id long, url string, html string")
+    assert archives.read_records(archives.read_index(archives.write_archives(pages, str(tmp_path / "archives")))).count() == 0
+    assert url_filter.judge_urls(pages, [("block", "net", "/")]).count() == 0
+    model = language.fit_languages(frame([], "text string, lang string"), language.piece_file())
+    assert language.identify(docs, model).count() == 0
+    assert toxicity.toxicity(docs, toxicity.fit_grammar(docs, frame([], "doc_id long, toxic int"))).count() == 0
+    assert speaker_views(frame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
 def test_slices_cover_every_row():
     batch = pa.RecordBatch.from_pydict({"text": pa.array(["a" * n for n in (5, 50, 1, 0, 9)] + [None])})
     assert sum((p.column("text").to_pylist() for p in slices(batch, "text", 10)), []) == batch.column("text").to_pylist()
