@@ -9,7 +9,7 @@ WITH paid AS (
            CAST(coalesce(l.doc_total, 0) - coalesce(paid.base, 0) AS DECIMAL(19,4)) AS open_balance,
            CAST(coalesce(l.c_doc_total, 0) - coalesce(paid.converted, 0) AS DECIMAL(19,4)) AS c_open_balance
     FROM ar_invoices l LEFT JOIN paid
-      ON (trim(l.doc_no), upper(rtrim(l.doc_category)), l.doc_status) = (paid.number, paid.category, paid.status)
+      ON trim(l.doc_no) = paid.number AND upper(rtrim(l.doc_category)) = paid.category AND l.doc_status = paid.status
 )
 SELECT *, CASE arap_curency_state WHEN 0 THEN open_balance WHEN 1 THEN c_open_balance END AS deciding_balance,
        inv_date <= TIMESTAMP '{as_of}' AND CASE doc_status WHEN 11 THEN updated_dte > TIMESTAMP '{as_of}' ELSE doc_status IS NOT NULL END AS in_force
