@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from receivables.config import RUN_MODES, Routing, Rules, Settings
 from receivables.functions import as_of_lit, month_end_instants
+from receivables.operators import activity
 from receivables.operators import aging as ag
 from receivables.operators import audits as au
 from receivables.operators import balances as bal
 from receivables.operators import contacts as ct
 from receivables.operators import credits as cr
-from receivables.operators import followup
+from receivables.operators import followup, linked, outlook
 from receivables.operators import render as rd
 from receivables.operators import runs
 from receivables.operators import statements as st
@@ -661,3 +662,31 @@ def credit_application_plan(spark, ledger_dir, settings=None) -> DataFrame:
     """Which unapplied credit should pay which overdue invoice."""
     s = _s(settings)
     return followup.credit_application_plan(_history(spark, ledger_dir, s).balances, overdue_report(spark, ledger_dir, s))
+
+
+def account_activity(spark, ledger_dir, settings=None) -> DataFrame:
+    """Each account's invoices, payments and credits of the month with a running balance."""
+    s, ledger = _s(settings), _ledger(spark, ledger_dir)
+    return activity.account_activity(ledger.invoices, ledger.payments, _history(spark, ledger_dir, s).events,
+                                     s.as_of[:8] + "01", s.as_of, s.rules.void_status)
+
+
+def loss_allowance(spark, ledger_dir, settings=None) -> DataFrame:
+    """What each company should set aside for receivables that will stay unpaid, by their age."""
+    s, ledger = _s(settings), _ledger(spark, ledger_dir)
+    now = datetime.fromisoformat(s.as_of)
+    # The same day a year ago; 29 February becomes the 28th.
+    before = now.replace(year=now.year - 1, day=28 if (now.month, now.day) == (2, 29) else now.day)
+    return outlook.loss_allowance(ledger.invoices, ledger.payments, str(before), s.as_of, s.rules.void_status)
+
+
+def late_payment_risk(spark, ledger_dir, settings=None) -> DataFrame:
+    """How likely each invoice not yet due is to be paid late."""
+    s, ledger = _s(settings), _ledger(spark, ledger_dir)
+    return outlook.late_payment_risk(ledger.invoices, ledger.payments, s.as_of, s.rules.void_status)
+
+
+def linked_accounts(spark, ledger_dir, settings=None) -> DataFrame:
+    """Which accounts are one customer, and what that customer owes overdue in all."""
+    ledger = _ledger(spark, ledger_dir)
+    return linked.linked_accounts(ledger.invoices, ledger.contacts, overdue_report(spark, ledger_dir, settings))

@@ -4,14 +4,14 @@ credit should pay which debt."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receivables.functions import as_of_lit, code, midnights_between, money2, trim_key
+from receivables.operators.documents import billed_documents, with_settlement
 from receivables.operators.ordered import carried_forward, running_total
 
 CUSTOMER_RUN = r"^\d{4}-\d\d-\d\d \((prod|trial) \d+\)\z"
-SETTLED_BELOW = 1  # a document with less than this left to pay counts as settled
 
 
 def overdue_changes(before: DataFrame, now: DataFrame) -> DataFrame:
@@ -55,23 +55,8 @@ def reminder_escalation(statements: DataFrame, log: DataFrame, as_of: str) -> Da
 
 
 def payment_delay_by_account(invoices: DataFrame, payments: DataFrame, as_of: str, void_status: int = 11) -> DataFrame:
-    """Documents settled up to ``as_of`` per account, and the days from their due day to settlement.
-
-    A document is settled on the first payment date that leaves less than SETTLED_BELOW of its total.
-    Payments are summed per document and date before the running total is taken.
-    """
-    keys = ["number", "category", "doc_status"]
-    live = F.col("doc_status") != void_status
-    documents = (invoices.where(live & code("doc_category").isin("IV", "DM")).dropDuplicates(["doc_no", "line"])
-                 .groupBy(trim_key("acctno").alias("acctno"), trim_key("doc_no").alias("number"), code("doc_category").alias("category"), "doc_status")
-                 .agg(F.sum("doc_total").alias("total"), F.max("inv_due").alias("due"))
-                 .where("due IS NOT NULL AND total > 0"))
-    by_date = (payments.where(live & (F.col("period_date") <= as_of_lit(as_of)))
-               .groupBy(trim_key("pay_doc_no").alias("number"), code("pay_doc_category").alias("category"), "doc_status", "period_date")
-               .agg(F.sum(F.coalesce("amount", F.lit(0))).alias("amount")))
-    paid = by_date.withColumn("paid", F.sum("amount").over(Window.partitionBy(*keys).orderBy("period_date")))
-    settled = (documents.join(paid, keys).where(F.col("total") - F.col("paid") < SETTLED_BELOW)
-               .groupBy("acctno", *keys).agg(F.min("period_date").alias("settled_at"), F.first("due").alias("due"), F.first("total").alias("total")))
+    """Documents settled up to ``as_of`` per account, and the days from their due day to settlement."""
+    settled = with_settlement(billed_documents(invoices, void_status), payments, as_of, void_status).where("settled_at IS NOT NULL")
     days = midnights_between(F.col("due"), F.col("settled_at"))
     return settled.groupBy("acctno").agg(
         F.count("*").alias("settled"), F.sum("total").cast("decimal(19,4)").alias("settled_total"),

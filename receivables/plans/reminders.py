@@ -169,6 +169,27 @@ def reminder_run(spark: SparkSession, ledger: Ledger, settings: Settings, mode:
     return RunOutputs(stmts, written_log, outbox, archive)
 
 
+def claim_run_label(spark: SparkSession, ledger: Ledger, labels: DataFrame, run_date: str, mode: str,
+                    resume: str | None = None, root: str | None = None) -> str:
+    """A label that belongs to this run alone, to be claimed before the run writes anything.
+
+    It has the smallest number that neither the past ``labels`` (column run_label) nor a claim
+    has. Runs that start at the same moment get different ones, and a claim holds even if its
+    run stops at once. A stopped run is started again with its label in ``resume`` and keeps it.
+    """
+    claim = lambda label: tables.create_once(
+        spark, f"{tables.table_dir(spark, 'run_labels', root)}/{ledger_key(ledger)}/{label_key(label)}")
+    if resume:
+        claim(resume)
+        return resume
+    mode, above = mode.strip() or "run", 0
+    while True:
+        for n, in runs.free_run_numbers(labels, run_date, mode, above).collect():
+            if claim(label := f"{run_date} ({mode} {n})"):
+                return label
+        above = n
+
+
 def latest_log_csv(spark: SparkSession, ledger: Ledger, run_label: str,
                    root: str | None = None) -> str | None:
     """Folder of the newest committed CSV export of a run's log."""

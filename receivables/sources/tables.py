@@ -16,6 +16,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def create_once(spark: SparkSession, path: str) -> bool:
+    """Creates an empty file unless there is one. Of callers at the same moment one gets True.
+
+    Hadoop's local file system looks and creates in two steps, so a local path is created
+    by the operating system instead, in one."""
+    p, fs = _jvm_path(spark, path)
+    if fs.getScheme() == "file":
+        fs.mkdirs(p.getParent())
+        return spark.sparkContext._jvm.java.io.File(p.toUri().getPath()).createNewFile()
+    try:
+        fs.create(p, False).close()
+        return True
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible sub-folders of ``path`` (empty when it does not exist)."""
     p, fs = _jvm_path(spark, path)
