@@ -1,9 +1,11 @@
 """WARC records in ZIP archives that are read in place.
 
-An archive is a ZIP file with two stored (uncompressed) members: a WARC file whose
-records are compressed one by one, and an index with each record's place in it. The
-reader parses the ZIP directories, including ZIP64 ones, to learn where the members
-lie, and then reads single records by their byte range. Nothing is extracted.
+An archive is a ZIP file whose members are stored (uncompressed): WARC files under
+archive/ with records that are compressed one by one, and CDXJ indexes under indexes/
+with each record's file, offset and length. The reader parses the ZIP directories,
+including ZIP64 ones, to learn where the members lie, and then reads single records by
+their byte range. Nothing is extracted. Archives of other writers are read as well; one
+with a compressed member in these folders is refused, as no range of it can be read.
 """
 
 from __future__ import annotations
@@ -11,11 +13,13 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zipfile
 from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 
 from receivables.llm.storage import stored
 
-RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+RECORDS, INDEXES = "archive/", "indexes/"
 REVISIT_BYTES = 100  # smaller payloads are always written in full
 _READ_BYTES = 8 << 20
 RECORD_SCHEMA = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
@@ -108,14 +112,15 @@ def _write(folder: str):
             return
         where.create_dir(root)
         with where.open_output_stream(_open(path)[1]) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as archive:
-            with archive.open(RECORDS, "w", force_zip64=True) as member:
+            with archive.open(f"{RECORDS}data.warc.gz", "w", force_zip64=True) as member:
                 while first is not None:
                     data = gzip.compress(_record(first), 1, mtime=0)
                     member.write(data)
-                    index.append(json.dumps({"page_id": first["page_id"], "url": first["url"], "offset": at, "length": len(data)}))
+                    entry = {"url": first["url"], "filename": "data.warc.gz", "offset": str(at), "length": str(len(data)), "page_id": first["page_id"]}
+                    index.append(f"{quote(first['url'] or '', safe=':/?&=')} 19700101000000 {json.dumps(entry)}")
                     at += len(data)
                     first = next(rows, None)
-            archive.writestr(INDEX, "\n".join(index))
+            archive.writestr(f"{INDEXES}index.cdxj", "\n".join(sorted(index)))
         yield pa.RecordBatch.from_pydict({"path": pa.array([path]), "records": pa.array([len(index)], pa.int64())})
     return run
 
@@ -140,38 +145,66 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return stored(records.mapInArrow(_write(folder), "path string, records long"), "archives")
 
 
+def index_entries(file: pa.NativeFile) -> Iterator[dict]:
+    """The entries of an archive's indexes; `start` is the record's place in the archive.
+    Lines that aren't entries, such as headers, are passed over."""
+    found = members(file)
+    packed = [name for name, m in found.items() if name.startswith((RECORDS, INDEXES)) and m.size and not m.stored]
+    if packed:
+        raise ValueError(f"compressed members cannot be read in place: {packed[0]}")
+    for name in found:
+        if not re.search(r"^indexes/.*\.cdxj?(\.gz)?$", name):
+            continue
+        data = file.read_at(found[name].size, found[name].start)
+        for line in (gzip.decompress(data) if name.endswith(".gz") else data).decode().split("\n"):
+            entry = json.loads(line[line.index("{"):]) if "{" in line else {}
+            if "filename" in entry:
+                yield {**entry, "start": found[RECORDS + entry["filename"].removeprefix(RECORDS)].start + int(entry["offset"])}
+
+
 def _read_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in (p for batch in batches for p in batch.column("path").to_pylist()):
         where, name = _open(path)
         with where.open_input_file(name) as file:
-            found = members(file)
-            entries = [json.loads(x) for x in file.read_at(found[INDEX].size, found[INDEX].start).decode().split("\n")]
+            entries = sorted(index_entries(file), key=lambda e: e["start"])  # neighbours are read together
         yield pa.RecordBatch.from_pydict({
-            "path": pa.array([path] * len(entries)), "page_id": pa.array([e["page_id"] for e in entries], pa.int64()),
-            "url": pa.array([e["url"] for e in entries], pa.string()),
-            "start": pa.array([found[RECORDS].start + e["offset"] for e in entries], pa.int64()),
-            "length": pa.array([e["length"] for e in entries], pa.int64())})
+            "path": pa.array([path] * len(entries), pa.string()), "page_id": pa.array([e.get("page_id") for e in entries], pa.int64()),
+            "url": pa.array([e.get("url") for e in entries], pa.string()), "start": pa.array([e["start"] for e in entries], pa.int64()),
+            "length": pa.array([int(e["length"]) for e in entries], pa.int64())})
 
 
 def read_index(archives: DataFrame) -> DataFrame:
-    """The place of every record of the archives (path): path, page_id, url, start, length."""
+    """The place of every record of the archives (path): path, page_id (null in
+    archives of other writers), url, start, length."""
     return archives.select("path").mapInArrow(_read_index, "path string, page_id long, url string, start long, length long")
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name; a line that begins with a blank continues the one before."""
+    lines = re.sub(rb"\r?\n[ \t]+", b" ", head).decode("utf-8", "replace").splitlines()[1:]
+    return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
+
+
 def parse_record(data: bytes) -> dict:
-    """A record's fields, from its compressed bytes. The payload of a revisit is null."""
+    """A record's fields, from its compressed bytes. The payload is what follows the HTTP
+    header, or all of a record without one; that of a revisit is null. page_id and
+    refers_to are null unless the record's names are those this module writes."""
     head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, body = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(x) if (x := fields.get(name, "<urn:page:>")[10:-1]) else None
-    size = int(http.decode().rpartition("Content-Length: ")[2])
-    response = fields["WARC-Type"] == "response"
-    if response and len(body) != size:
-        raise ValueError("the record's payload is cut off")
-    return {"page_id": number("WARC-Record-ID"), "record_type": fields["WARC-Type"], "payload_bytes": size,
-            "url": fields["WARC-Target-URI"].replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%"),
-            "payload_digest": hashlib.sha256(body).hexdigest() if response else fields["WARC-Payload-Digest"][7:],
-            "refers_to": number("WARC-Refers-To"), "payload": body if response else None}
+    fields = _fields(head)
+    size, kind = int(fields["content-length"]), fields["warc-type"]
+    if len(rest) < size:
+        raise ValueError("the record is cut off")
+    http, body = {}, rest[:size]
+    if fields.get("content-type", "").startswith("application/http"):
+        top, _, body = body.partition(b"\r\n\r\n")
+        http = _fields(top)
+    number = lambda name: int(x[1]) if (x := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
+    again = kind == "revisit"
+    length = http.get("content-length", "") if again else str(len(body))
+    return {"page_id": number("warc-record-id"), "record_type": kind, "payload_bytes": int(length) if length.isdigit() else None,
+            "url": fields.get("warc-target-uri", "").replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%"),
+            "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:") if again else hashlib.sha256(body).hexdigest(),
+            "refers_to": number("warc-refers-to"), "payload": None if again else body}
 
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,11 +22,9 @@ from sentencepiece import SentencePieceProcessor
 from receivables.llm.words import ALPHANUMERIC, slices, split_words
 
 FIT_DOCS = 20_000
-PART_BYTES = 24  # longer words are scored in consecutive parts
-PIECE_BYTES = 12  # longer pieces of the vocabulary are not used
+RESCALE = 8  # bytes after which probabilities are scaled, so that those of long words don't vanish
 UNKNOWN = "und"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_POWERS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(PIECE_BYTES + 1)], np.uint64)
 
 
 def piece_file(folder: str | None = None, name: str = "piece_bpe_32k.model") -> str:
@@ -64,11 +62,11 @@ def make_model(pieces: list[bytes], counts: dict[str, np.ndarray], pseudo_count:
     rows: dict[bytes, np.ndarray] = {bytes([b]): np.zeros(len(languages)) for b in range(256)}
     table = np.stack([counts[x] for x in languages], 1) if languages else np.zeros((len(pieces), 0))
     for i, piece in enumerate(pieces):
-        if 0 < len(piece) <= PIECE_BYTES:
+        if piece:
             rows[piece] = rows.get(piece, 0) + table[i]
     total = sum(rows.values()) + pseudo_count * len(rows)
     tables = [(np.zeros(0, np.uint64), np.zeros((0, len(languages))))]
-    for n in range(1, PIECE_BYTES + 1):
+    for n in range(1, max(map(len, rows)) + 1):
         own = sorted((_hash(p), p) for p in rows if len(p) == n)
         tables.append((np.array([h for h, _ in own], np.uint64),
                        np.array([(rows[p] + pseudo_count) / total for _, p in own]).reshape(len(own), len(languages))))
@@ -76,38 +74,41 @@ def make_model(pieces: list[bytes], counts: dict[str, np.ndarray], pseudo_count:
 
 
 def word_log_probabilities(words: pa.Array, model: LanguageModel) -> np.ndarray:
-    """Log probability of each word in each language, summed over all segmentations."""
+    """Log probability of each word in each language, summed over all segmentations.
+
+    Words of any length are read whole. Only as many positions are held as the longest
+    piece has bytes."""
     words = words.cast(pa.large_binary())
     words = pa.concat_arrays([words]) if words.offset else words
     edges = np.frombuffer(words.buffers()[1], np.int64)[:len(words) + 1]
     data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
-    size = np.diff(edges)
-    parts = np.maximum(1, -(-size // PART_BYTES))
-    first = np.cumsum(parts) - parts
-    start = np.repeat(edges[:-1], parts) + PART_BYTES * (np.arange(parts.sum()) - np.repeat(first, parts))
-    length = np.minimum(PART_BYTES, np.repeat(edges[1:], parts) - start) + 1
-    order = np.argsort(-length, kind="stable")
-    start, length = start[order], length[order]
-    longest = int(length.max(initial=1))
-    prefix = np.zeros((longest + 1, len(start)), np.uint64)
-    prefix[1] = 33  # the blank before a word
-    for e in range(2, longest + 1):
-        prefix[e] = prefix[e - 1] * _BASE + data[np.minimum(start + e - 2, max(0, len(data) - 1))] + np.uint64(1) if len(data) else 0
-    forward = np.zeros((longest + 1, len(start), len(model.languages)))
+    order = np.argsort(-np.diff(edges), kind="stable")
+    start, length = edges[:-1][order], np.diff(edges)[order] + 1  # with the blank before a word
+    held = len(model.tables)
+    powers = [np.uint64(pow(int(_BASE), n, 1 << 64)) for n in range(held)]
+    prefix = np.zeros((held, len(start)), np.uint64)
+    forward = np.zeros((held, len(start), len(model.languages)))
     forward[0] = 1
-    for e in range(1, longest + 1):
-        alive = int(np.searchsorted(-length, -e, "right"))  # parts of e bytes or more
-        for n in range(1, min(e, PIECE_BYTES) + 1):
+    scale, out = np.zeros(forward.shape[1:]), np.zeros(forward.shape[1:])
+    for e in range(1, int(length.max(initial=0)) + 1):
+        ended, alive = (int(np.searchsorted(-length, -e, side)) for side in ("left", "right"))  # the words of e bytes, the shortest left
+        byte = data[start[:alive] + e - 2].astype(np.uint64) if e > 1 else np.uint64(32)
+        prefix[e % held, :alive] = prefix[(e - 1) % held, :alive] * _BASE + byte + np.uint64(1)
+        now = np.zeros((alive, len(model.languages)))
+        for n in range(1, min(e, held - 1) + 1):
             keys, p = model.tables[n]
             if not len(keys):
                 continue
-            piece = prefix[e, :alive] - prefix[e - n, :alive] * _POWERS[n]
+            piece = prefix[e % held, :alive] - prefix[(e - n) % held, :alive] * powers[n]
             at = np.minimum(np.searchsorted(keys, piece), len(keys) - 1)
             hit = np.flatnonzero(keys[at] == piece)
-            forward[e, hit] += forward[e - n, hit] * p[at[hit]]
-    out = np.empty((len(start), len(model.languages)))
-    out[order] = np.log(forward[length, np.arange(len(start))])
-    return np.add.reduceat(out, first) if len(first) else out
+            now[hit] += forward[(e - n) % held, hit] * p[at[hit]]
+        forward[e % held, :alive] = now
+        out[order[ended:alive]] = np.log(now[ended:]) + scale[ended:alive]
+        if e % RESCALE == 0:
+            scale[:alive] += np.log(now)
+            forward[:, :alive] /= now
+    return out
 
 
 def _count_pieces(path: str):
@@ -131,11 +132,13 @@ def _count_pieces(path: str):
 
 
 def fit_languages(docs: DataFrame, pieces: str, fit_docs: int = FIT_DOCS) -> LanguageModel:
-    """Fits the model on documents (text, lang), about `fit_docs` of them, chosen by
-    their texts' hash. Rows without lang or text are ignored."""
-    rows = docs.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    """Fits the model on documents (text, lang), about `fit_docs` of them, chosen by the hash
+    of text and, if there is one, doc_id, so that copies of a text are not all in or all out.
+    Rows without lang or text are ignored."""
+    place = F.xxhash64(*[c for c in docs.columns if c.lower() in ("doc_id", "text")])
+    rows = docs.select(place.alias("place"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     share = min(1.0, fit_docs / max(1, rows.count()))
-    found = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    found = (rows.where(F.pmod("place", F.lit(1 << 20)) < share * (1 << 20)).select("text", "lang")
              .mapInArrow(_count_pieces(pieces), "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas())
     known = piece_bytes(SentencePieceProcessor(model_file=pieces))
     counts = {name: np.bincount(x.piece, x.n, len(known)) for name, x in found.groupby("lang")}

@@ -237,6 +237,33 @@ def test_zip64_directories_are_parsed(tmp_path):
         assert len(found) == 70_000 and file.read_at(4, found["69999"].start) == b"last" and found["69999"].stored
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    import gzip
+    import json
+    import zipfile
+
+    def record(kind, body, *more):
+        lines = ["WARC/1.0", f"content-length: {len(body)}", f"WARC-Type:{kind}", "WARC-Target-URI: http://a.example/", "WARC-Record-ID: <urn:uuid:1>", *more]
+        return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n")
+
+    page = record("response", b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\nX-Long: a\r\n b\r\nServer: x\r\n\r\nhello", "Content-Type: application/http; msgtype=response")
+    other = record("resource", b"plain\r\n\r\ntext", "Content-Type: text/plain")
+    entry = lambda name, at, data: "com,a)/ 20240101000000 " + json.dumps({"url": "http://a.example/", "filename": name, "offset": str(at), "length": str(len(data))})
+    index = "\n".join(["!meta 0", entry("a.warc.gz", len(other), page), entry("b.warc.gz", 0, other), ""])
+    for path, packing in (("good.wacz", zipfile.ZIP_STORED), ("packed.wacz", zipfile.ZIP_DEFLATED)):
+        with zipfile.ZipFile(tmp_path / path, "w") as z:
+            z.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+            z.writestr("archive/a.warc.gz", other + page, packing)
+            z.writestr("archive/b.warc.gz", other)
+            z.writestr("indexes/index.cdx.gz", gzip.compress(index.encode()))
+    paths = lambda name: spark.createDataFrame([(str(tmp_path / name),)], "path string")
+    found = archives.read_records(archives.read_index(paths("good.wacz"))).collect()
+    assert sorted((r.record_type, r.payload_bytes, bytes(r.payload), r.page_id) for r in found) == [
+        ("resource", 13, b"plain\r\n\r\ntext", None), ("response", 5, b"hello", None)]
+    with pytest.raises(Exception, match="compressed members"):
+        archives.read_index(paths("packed.wacz")).collect()
+
+
 def test_measures_equal_plain_python(frame):
     rng = random.Random(4)
     line = text(rng, 12)
@@ -324,6 +351,20 @@ def test_segmentations_are_summed():
     assert np.allclose(language.word_log_probabilities(pa.array(["ab", "", "ab"]), model)[[0, 2]], np.log(want))
 
 
+def test_long_words_and_pieces_are_summed_whole():
+    rng = random.Random(4)
+    pieces = sorted({"".join(rng.choice("ab") for _ in range(n)).encode() for n in (2, 3, 5, 13, 20) for _ in range(3)} | {b" a", b" abab"})
+    model = language.make_model(pieces, {x: np.array([rng.randrange(9) for _ in pieces], float) for x in "xy"})
+    words = ["".join(rng.choice("ab") for _ in range(n)) for n in (1, 7, 30, 30, 600)] + [pieces[-1].decode() * 9, "c"]
+    known = {h: p for keys, rows in model.tables for h, p in zip(keys.tolist(), rows)}
+    for word, got in zip(words, language.word_log_probabilities(pa.array(words), model)):
+        data, sums = b" " + word.encode(), [np.zeros(2)]  # log sums of the ways to reach each byte
+        for e in range(1, len(data) + 1):
+            ways = [sums[a] + np.log(known[h]) for a in range(max(0, e - 25), e) if (h := language._hash(data[a:e])) in known]
+            sums.append(np.logaddexp.reduce(ways, axis=0))
+        assert np.allclose(got, sums[-1])
+
+
 def test_languages_of_held_out_documents(spark, data_dir, frame):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     test = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
