@@ -22,6 +22,7 @@ from receivables.llm.storage import new_folder
 from receivables.llm.words import ALPHANUMERIC, slices, split_words
 
 WINDOW = 10
+NEAR = 10  # words between a window's rarest term and its others, at most, where they are scattered
 QUERY_BYTES = 4 << 20
 INDEX_SCHEMA = ("block long, doc_ids array<long>, text_hashes array<long>, n_words array<long>, "
                 "terms binary, ends binary, positions binary")
@@ -97,10 +98,13 @@ def find_phrases(block: dict, query: Phrases, within: int | None = None) -> list
     """Matches (window, position, length, exact) in a block of the index.
 
     Without `within` only exact phrases are found. With it, a window also matches at
-    its rarest term if every other term stands at most `within` words from there.
+    its rarest term if every other term stands at most `within` words from there, in
+    the same text.
     """
     positions, begin, end = _postings(block, query.terms)
     count, found = end - begin, []
+    n = np.array(block["n_words"], np.int64) if within is not None else np.zeros(0, np.int64)
+    text_of = lambda places, first=np.cumsum(n + 1) - (n + 1): np.searchsorted(first, places, "right")
     alive = np.ones(len(query.starts), bool)
     for k in range(int(query.lengths.max(initial=0))):
         inside = k < query.lengths
@@ -110,21 +114,22 @@ def find_phrases(block: dict, query: Phrases, within: int | None = None) -> list
         codes = query.codes[query.starts[w]:query.starts[w] + length]
         lists = sorted(((int(count[c]), k, c) for k, c in enumerate(codes.tolist())))
         rare = positions[begin[lists[0][2]]:end[lists[0][2]]]
-        exact, near = rare - lists[0][1], rare
+        exact, near = rare - lists[0][1], rare if within is not None else rare[:0]
         for _, k, c in lists[1:]:
             others = positions[begin[c]:end[c]]
             if len(exact):
                 at = np.minimum(np.searchsorted(others, exact + k), len(others) - 1)
                 exact = exact[others[at] == exact + k]
-            if within is not None:
-                at = np.searchsorted(others, near)
-                gap = np.minimum(np.abs(others[np.minimum(at, len(others) - 1)] - near), np.abs(others[np.maximum(at - 1, 0)] - near))
-                near = near[gap <= within]
-            elif not len(exact):
+            if len(near):
+                at, close = np.searchsorted(others, near), np.zeros(len(near), bool)
+                for side in (others[np.maximum(at - 1, 0)], others[np.minimum(at, len(others) - 1)]):
+                    hit = np.flatnonzero(np.abs(side - near) <= within)
+                    close[hit[text_of(side[hit]) == text_of(near[hit])]] = True
+                near = near[close]
+            if not len(exact) and not len(near):
                 break
         found += [(w, p, length, True) for p in exact.tolist()]
-        if within is not None:
-            found += [(w, p, 1, False) for p in near.tolist()]
+        found += [(w, p, 1, False) for p in near.tolist()]
     return found
 
 
@@ -172,21 +177,26 @@ def search_index(spark: SparkSession, path: str, benchmark: DataFrame, window: i
     return out
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, within: int | None = None) -> DataFrame:
     """One row per document: doc_id, text_hash, n_words, n_hit (words inside a run of
-    `window` words of an item) and item_ids, the sorted items found, as strings."""
+    `window` words of an item), item_ids, the sorted items found, as strings, and near_ids,
+    the other items of which all words of a run stand close together, at most `within`
+    words from the rarest of them (none without `within`)."""
     spark, path = docs.sparkSession, new_folder(docs.sparkSession, "term-index")
     write_index(docs, path)
-    before = Window.partitionBy("block", "place").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("block", "place", "exact").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
     covered = F.greatest(F.lit(0), end - F.greatest("start", F.coalesce(F.max(end).over(before), F.lit(0))))
-    hits = (search_index(spark, path, benchmark, window).select("block", "place", "item_id", covered.alias("new"))
-            .groupBy("block", "place").agg(F.sum("new").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids")))
+    items = lambda exact: F.array_sort(F.collect_set(F.when(F.col("exact") == exact, F.col("item_id"))))
+    hits = (search_index(spark, path, benchmark, window, within).select("block", "place", "item_id", "exact", covered.alias("new"))
+            .groupBy("block", "place").agg(F.sum(F.when(F.col("exact"), F.col("new"))).alias("n_hit"), items(True).alias("item_ids"), items(False).alias("near_ids")))
     texts = spark.read.schema(INDEX_SCHEMA).parquet(path).select("block", F.posexplode(
         F.arrays_zip("doc_ids", "text_hashes", "n_words")).alias("place", "doc"))
+    none = F.array().cast("array<string>")
     return texts.join(hits, ["block", "place"], "left").select(
         F.col("doc.doc_ids").alias("doc_id"), F.col("doc.text_hashes").alias("text_hash"), F.col("doc.n_words").alias("n_words"),
-        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"),
+        F.coalesce(F.array_except("near_ids", "item_ids"), none).alias("near_ids"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from receivables.llm.archives import read_index, read_records, write_archives
 from receivables.llm.chat import speaker_views
-from receivables.llm.decontamination import contamination
+from receivables.llm.decontamination import NEAR, contamination
 from receivables.llm.divergence import source_divergence
 from receivables.llm.fill_middle import fill_in_middle, restored
 from receivables.llm.language import fit_languages, identify, piece_file
@@ -77,10 +77,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of every document that belong to passages of benchmark items."""
-    found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    """Words of every document that belong to passages of benchmark items, and the items whose words are only near each other."""
+    found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), within=NEAR)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), F.col("near_ids").alias("near_items"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,6 +138,28 @@ def test_scattered_terms_match_in_proximity(frame, spark, tmp_path):
     assert [r.exact for r in found] == [False]
 
 
+def test_near_terms_equal_a_plain_search_and_stay_in_one_text(frame):
+    rng = random.Random(12)
+    some = lambda n: " ".join(rng.choice("abcdefgh") for _ in range(n))
+    docs = [(i, some(rng.choice([0, 1, 2, 5, 9, 30])), 0, 0, 0) for i in range(120)] + [(200, "x b", 0, 0, 0), (201, "y", 0, 0, 0), (202, None, 0, 0, 0)]
+    items = {"xy": "x y", "bx": "b x", **{f"i{k}": " ".join(rng.sample("abcdefgh", 3)) for k in range(12)}}
+    got = decontamination.contamination(frame(docs, DOCS).coalesce(1), frame(list(items.items()), "item_id string, text string"), within=2).collect()
+    count = {w: sum((d[1] or "").split().count(w) for d in docs) for w in "abcdefghxy"}
+
+    def expected(t):
+        words, exact, near = (t or "").split(), [], []
+        for name, item in items.items():
+            w = item.split()
+            rare = min(w, key=lambda x: (count[x], w.index(x)))
+            hit = any(words[p:p + len(w)] == w for p in range(len(words)))
+            close = any(words[p] == rare and all(x in words[max(0, p - 2):p + 3] for x in w) for p in range(len(words)))
+            exact, near = exact + [name] * hit, near + [name] * (close and not hit)
+        return sorted(exact), sorted(near)
+
+    assert {r.doc_id: (r.item_ids, r.near_ids) for r in got} == {d[0]: expected(d[1]) for d in docs}
+    assert sum(len(r.near_ids) for r in got) > 50
+
+
 def test_token_files_and_pieces_hold_the_tokenizers_ids(frame, spark, tmp_path):
     rows = documents()
     tokenizer = Tokenizer.from_file(tokenizer_file())
