@@ -8,6 +8,10 @@ Classes that meet are compared in blocks of bounded size: first the collisions o
 their whole signatures are counted, and then pairs with enough of them are confirmed
 on their full sets. Classes that are connected already need no further link, so
 blocks return links and never all pairs of a group.
+
+All joins here are sort-merge joins: both sides grow with the documents, and the size
+of a compressed file, or of rows made by exploding a signature, is no guide to what a
+broadcast would take of the driver's memory.
 """
 
 from __future__ import annotations
@@ -155,7 +159,7 @@ def _meeting(classes: DataFrame, matches: int) -> DataFrame:
     frequent = postings.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
     mine = Window.partitionBy("class")
     prefixes = stored(
-        postings.join(frequent, ["coordinate", "value"])
+        postings.join(frequent.hint("merge"), ["coordinate", "value"])
         .select("*", F.count("*").over(mine).alias("shared"), F.row_number().over(mine.orderBy("n", "coordinate")).alias("place"))
         .where(F.col("place") <= F.col("shared") - (matches - 1)).select("class", "coordinate", "value"), "postings")
     return prefixes.select("class", F.xxhash64("coordinate", "value").alias("component"), F.lit(0).cast("long").alias("n_bytes"))
@@ -169,7 +173,7 @@ def _in_blocks(clusters: DataFrame) -> DataFrame:
     parts = F.greatest(F.ceil(F.col("n") / BLOCK_CLASSES), F.least("n", F.ceil(F.col("size") / BLOCK_BYTES))).cast("int")
     n, size = clusters.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     shared = F.pmod(F.xxhash64("component"), F.lit(max(1, n // SHARED_CLASSES, size // SHARED_BYTES)))
-    return clusters.join(sizes, "component").select(
+    return clusters.join(sizes.hint("merge"), "component").select(
         "class", F.when(parts > 1, F.col("component")).alias("cluster"), F.when(parts == 1, shared).alias("bucket"),
         F.pmod(F.xxhash64("class"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
     ).select("class", "cluster", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
@@ -195,19 +199,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     block, links = ["cluster", "bucket", "low", "high"], "a long, b long"
     signatures = classes.select("class", "signature")
-    alike = _clusters(_in_blocks(_meeting(classes, matches)).join(signatures, "class").groupBy(block).applyInArrow(_count(matches), links))
-    alike = alike.join(classes.select("class", "n_bytes"), "class")
-    wanted = classes.drop("n_bytes").join(alike, "class").select("class", "signature", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
-    texts = (rows.join(wanted, rows.doc_id.eqNullSafe(wanted.first_id) & (rows.text_hash == wanted.first_hash))
+    alike = _clusters(_in_blocks(_meeting(classes, matches)).join(signatures.hint("merge"), "class").groupBy(block).applyInArrow(_count(matches), links))
+    alike = alike.join(classes.select("class", "n_bytes").hint("merge"), "class")
+    wanted = classes.drop("n_bytes").join(alike.hint("merge"), "class").select("class", "signature", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+    texts = (rows.join(wanted.hint("merge"), rows.doc_id.eqNullSafe(wanted.first_id) & (rows.text_hash == wanted.first_hash))
              .select("class", "signature", "text").dropDuplicates(["class"]))
-    linked = connected_components(_in_blocks(alike).join(texts, "class").groupBy(block).applyInArrow(_confirm(shingle_words, matches, percent), links))
+    linked = connected_components(_in_blocks(alike).join(texts.hint("merge"), "class").groupBy(block).applyInArrow(_confirm(shingle_words, matches, percent), links))
 
-    joined = classes.select("set_key", "first", "class").join(linked.withColumnRenamed("node", "class"), "class", "left").select(
+    joined = classes.select("set_key", "first", "class").join(linked.withColumnRenamed("node", "class").hint("merge"), "class", "left").select(
         "set_key", "first", F.coalesce("component", "class").alias("component"))
     firsts = joined.groupBy("component").agg(F.min("first").alias("keeper"))
-    keepers = stored(joined.join(firsts, "component").select("set_key", "keeper"), "keepers")
+    keepers = stored(joined.join(firsts.hint("merge"), "component").select("set_key", "keeper"), "keepers")
     alone = F.col("keeper").isNull()
-    return sets.join(keepers, "set_key", "left").select(
+    return sets.join(keepers.hint("merge"), "set_key", "left").select(
         "doc_id", "text_hash", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("component_id"),
         (alone | (F.col("keeper.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("keeper.text_hash") == F.col("text_hash")))).alias("kept"))
 

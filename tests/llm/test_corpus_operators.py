@@ -74,6 +74,24 @@ def test_one_document_of_each_group_stays(frame):
     assert {tuple(r)[2:4] for r in renamed.collect()} == {(1, 2)}
 
 
+def plans_stored(monkeypatch, module):
+    """The plans of all tables that the module writes from now on."""
+    plans, write = [], module.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(module, "stored", noted)
+    return plans
+
+
+def test_near_duplicates_broadcast_no_side_that_grows(frame, monkeypatch):
+    plans = plans_stored(monkeypatch, near_duplicates)
+    near_duplicates.near_duplicates(frame(documents(), DOCS), 2).count()
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
+
+
 def test_large_clusters_are_compared_in_blocks(frame, monkeypatch):
     rng = random.Random(5)
     words, rows = text(rng, 80).split(), []
