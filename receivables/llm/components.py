@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Large-star and small-star steps alternate: each links the neighbours of a node
     with the smallest one, until every component is a star. Each step's edges are
     written once, so a step is never repeated when an executor is lost and a node
-    with very many edges can be split between tasks.
+    with very many edges can be split between tasks. Both sides of each join grow with
+    the graph, so neither is broadcast.
     """
     links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                    .distinct(), "edges")
@@ -26,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = stored(both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low")), "lowest")
-        links = stored(both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct(), "edges")
+        links = stored(both.where("v > u").join(lowest.hint("merge"), "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct(), "edges")
         lowest = stored(links.groupBy("u").agg(F.min("v").alias("low")), "lowest")
-        links = stored(links.join(lowest, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        links = stored(links.join(lowest.hint("merge"), "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
                        .unionByName(lowest.withColumnRenamed("low", "v")).distinct(), "edges")
     return links.withColumnsRenamed({"u": "node", "v": "component"})

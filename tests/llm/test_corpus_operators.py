@@ -122,6 +122,12 @@ def test_components_of_a_long_path(frame):
     assert found == {**{i: 0 for i in range(1, 41)}, 101: 100}
 
 
+def test_components_broadcast_no_edges(frame, monkeypatch):
+    plans = plans_stored(monkeypatch, components)
+    components.connected_components(frame([(i, i + 1) for i in range(9)], "a long, b long"))
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
+
+
 def test_benchmark_words_equal_a_plain_search(frame, spark):
     rng = random.Random(9)
     items = [("a", text(rng, 25)), ("b", text(rng, 12)), ("c", "zwei Wörter"), ("d", None), ("e", " .. ")]
