@@ -98,7 +98,9 @@ def test_interrupted_run_resumes_without_loss_or_repeats(spark, small, root, mon
     late = receipts.limit(3).withColumns({"delivered": F.lit(False), "received_at": F.lit("2024-06-30 11:00:00")})
     for sent in (late, receipts, receipts):
         rem.add_receipts(spark, led, label, sent, root)
-    again = rem.reminder_run(spark, led, s, "prod", label, root=root)
+    with monkeypatch.context() as m:
+        m.setattr(rem, "reminder_statements", lambda *a, **k: 1 / 0)  # the committed ones are not made again
+        again = rem.reminder_run(spark, led, s, "prod", label, root=root)
     assert spark_rows(again.log) == log and spark_rows(again.outbox) == spark_rows(first.outbox)
     outcomes = {r.status: r["count"] for r in rem.delivery_log(spark, led, label, root).groupBy("status").count().collect()}
     assert outcomes["FAILED"] == 3 and outcomes["SUCCESS"] == first.outbox.count() - 3 and "PENDING" not in outcomes
