@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from receivables import jobs
+from receivables.operators import statements as st
 from receivables.plans import reminders as rem
-from receivables.plans.aging import publish_aging
+from receivables.plans.aging import aging_series, publish_aging
+from receivables.plans.overdue import REPORTED, open_lines
 from receivables.session import shared_dir
 from receivables.sources import tables
 from receivables.sources.ledger import Ledger, SchemaMismatch, read_table
@@ -111,6 +113,36 @@ def test_interrupted_run_resumes_without_loss_or_repeats(spark, small, root, mon
         rem.reminder_run(spark, part, s, "prod", label, root=root)
 
 
+def columns_written(monkeypatch):
+    """The columns of each intermediate table written from now on."""
+    columns, write = {}, tables.materialize
+
+    def noted(df, name, *a):
+        columns[name] = set(df.columns)
+        return write(df, name, *a)
+
+    monkeypatch.setattr(tables, "materialize", noted)
+    return columns
+
+
+def test_statements_write_only_columns_they_need(spark, small, monkeypatch):
+    written, s = columns_written(monkeypatch), jobs.SETTINGS
+    full = rem.reminder_statements(Ledger.of(spark, small), s.as_of, s.rules, s.routing, with_rows=True)
+    assert "invoice_rows" in full.columns
+    assert written["open_lines"] == set(REPORTED)
+    assert written["statement_rows"] == {*st.GROUP, *st.INVOICE_FIELDS, "acctno"}
+    assert written["ranged_rows"] == {*st.GROUP, *st.INVOICE_FIELDS, "_pid"}
+
+
+def test_lines_are_joined_before_they_are_repeated_for_instants(spark, small, monkeypatch):
+    written, instants = columns_written(monkeypatch), ["2024-05-31 12:00:00", "2024-06-30 12:00:00"]
+    lines = open_lines(Ledger.of(spark, small), None, instants=instants).amounts
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join ")
+    aging_series(Ledger.of(spark, small), instants)
+    assert "open_balance" in written["aging_open_lines"] and not {"_cheques", "user_doc", "total_paid"} & written["aging_open_lines"]
+
+
 def test_trials_without_addresses_write_nothing(spark, small, root):
     s = jobs.SETTINGS
     for routing in (replace(s.routing, safe_to=()), replace(s.routing, trial_targets=())):
