@@ -4,6 +4,7 @@ import math
 import os
 import uuid
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from receivables import jobs
 from receivables.operators import statements as st
+from receivables.operators.balances import exclude_voided, open_amounts
 from receivables.plans import reminders as rem
 from receivables.plans.aging import aging_series, publish_aging
-from receivables.plans.overdue import REPORTED, open_lines
+from receivables.plans.overdue import REPORTED, attach_customer_po, open_lines
 from receivables.session import shared_dir
 from receivables.sources import tables
 from receivables.sources.ledger import Ledger, SchemaMismatch, read_table
@@ -134,6 +136,61 @@ def test_statements_write_only_columns_they_need(spark, small, monkeypatch):
     assert written["ranged_rows"] == {*st.GROUP, *st.INVOICE_FIELDS, "_pid"}
 
 
+def shuffles(df, of):
+    """How often the plan of ``df`` shuffles rows that carry the column ``of``, if nothing is broadcast."""
+    spark = df.sparkSession
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        count, plan = 0, df.select("*")._jdf.queryExecution().executedPlan()
+        nodes = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+        while nodes:
+            node = nodes.pop()
+            names = [a.name() for a in (node.output().apply(i) for i in range(node.output().size()))]
+            count += node.nodeName() == "Exchange" and of in names
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+        return count
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_invoice_rows_are_shuffled_once_to_be_rendered_and_once_to_be_joined(spark):
+    keys = [(None, None), (None, 1), ("A", None), ("A", 1)]
+    lines = [(*k, f"{k[0]}{k[1]}-{i:04}", i) for k in keys for i in range(700 if k == ("A", 1) else 3)]
+    days = spark.createDataFrame(lines, "customer_name string, company_no int, invoice_no string, days_overdue int").select(
+        "*", *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("customer_po", "string"), ("document_date", "timestamp_ntz"), ("due_date", "timestamp_ntz"),
+            ("converted_invoice_total", "decimal(19,2)"), ("coa", "decimal(19,2)"), ("currency", "string"))])
+    full = rem.with_invoice_rows(days.select(*st.GROUP).distinct(), days)
+    for r in full.withColumn("numbers", F.regexp_extract_all("invoice_rows", F.lit("'invoice_no'>([^<]*)<"))).collect():
+        assert r.numbers == [n for name, company, n, _ in lines if (name, company) == (r.customer_name, r.company_no)]
+    assert full.count() == 4
+    assert shuffles(full, "invoice_no") == 1 and shuffles(full, "invoice_rows") == 0 and shuffles(full, "_p") == 0
+
+
+def test_lines_get_headers_where_their_cheques_left_them(spark):
+    table = lambda rows, schema: spark.createDataFrame(rows, schema)
+    lines = table([("1", "7", 5), ("2", " 7", 5), ("3", "8", 5), ("4", "9", 5)], "doc_no string, user_doc string, doc_total int").withColumn("c_doc_total", F.col("doc_total"))
+    ledger = SimpleNamespace(headers=table([("h1", "7  "), ("h2", " 7"), ("h3", "8"), ("h4", "8")], "doc_no string, user_doc string"),
+                             orders=table([("h1", "P1"), ("h2", "P2"), ("h3", "P3")], "doc_no string, cust_po string"))
+    totals = table([("7", 1, 1)], "invoice_no string, total_paid int, c_total_paid int")
+    billed = attach_customer_po(open_amounts(lines, totals), ledger)
+    assert sorted((r.doc_no, r.cust_po or "") for r in billed.collect()) == [("1", "P1"), ("2", "P2"), ("3", ""), ("3", "P3"), ("4", "")]
+    # Once for the cheques and once for the purchase orders.
+    assert shuffles(billed, "doc_total") == 2
+
+
+def test_void_numbers_without_open_lines_are_not_written(spark, monkeypatch):
+    ledger = spark.createDataFrame([("1", 21), ("1", 11), ("2", 21), ("3", 11)], "doc_no string, doc_status int")
+    lines, kept = ledger.where("doc_status = 21"), []
+    write = tables.materialize
+    monkeypatch.setattr(tables, "materialize", lambda df, *a: kept.append(write(df, *a)) or kept[-1])
+    assert [r.doc_no for r in exclude_voided(lines, ledger, written=lines).collect()] == ["2"]
+    assert [r[0] for r in kept[0].collect()] == ["1"]
+    unknown = ledger.unionByName(spark.createDataFrame([(None, 11)], ledger.schema))
+    assert exclude_voided(lines, unknown, written=lines).count() == 0
+
+
 def test_lines_are_joined_before_they_are_repeated_for_instants(spark, small, monkeypatch):
     written, instants = columns_written(monkeypatch), ["2024-05-31 12:00:00", "2024-06-30 12:00:00"]
     lines = open_lines(Ledger.of(spark, small), None, instants=instants).amounts
